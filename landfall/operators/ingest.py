@@ -184,3 +184,18 @@ def strict(classified: DataFrame) -> DataFrame:
     )
     check = F.when(F.col("status") != "ok", F.raise_error(message)).otherwise(F.lit(True))
     return non_header(classified).filter(check.cast("boolean"))
+
+
+def orders_with_fields(classified: DataFrame) -> DataFrame:
+    """Typed order records together with the amount text as split (field 3)."""
+    return classified.filter(
+        (F.col("record_type") == ORDER.name) & (F.col("status") == "ok")
+    ).select(
+        "order_id",
+        F.col("key_id").alias("customer_id"),
+        "amount",
+        F.get("fields", 2).alias("amount_text"),
+        "file_path",
+        "line_no",
+        "landed_at",
+    )

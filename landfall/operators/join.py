@@ -72,8 +72,9 @@ def segment_partners(
 
     Columns: the segment columns, ``n`` (rows in the segment), ``last_c`` and
     ``last_o`` (the segment's last record), ``prev_c`` and ``prev_o`` (the last
-    customer and order of earlier segments of the key, each with its ``stamp``),
-    and ``partner``: ``prev_o`` for customer segments, ``prev_c`` for orders.
+    customer and order of earlier segments of the key, as ``rec`` with its
+    ``stamp``), and ``partner_stamp``: the stamp of ``prev_o`` for customer
+    segments and of ``prev_c`` for order segments, null when that slot is empty.
     """
     seg = ["key", "stamp", "side", *segment_cols]
     summary = arr.groupBy(*seg).agg(
@@ -104,27 +105,27 @@ def segment_partners(
             prev_o.alias("prev_o"),
         )
         .withColumn(
-            "partner",
-            F.when(side == CUSTOMER_SIDE, F.col("prev_o")).otherwise(F.col("prev_c")),
+            "partner_stamp",
+            F.when(side == CUSTOMER_SIDE, F.col("prev_o.stamp")).otherwise(F.col("prev_c.stamp")),
         )
     )
 
 
-def is_live(partner: Column, stamp: Column, ttl_seconds: int | None) -> Column:
+def is_live(partner_stamp: Column, stamp: Column, ttl_seconds: int | None) -> Column:
     """The partner slot is set and younger than the time to live at ``stamp``.
 
     A slot exactly ``ttl_seconds`` old has expired. Interval arithmetic on
     timestamps is exact in microseconds and independent of the session time zone.
     """
     if ttl_seconds is None:
-        return partner.isNotNull()
+        return partner_stamp.isNotNull()
     limit = stamp - F.make_dt_interval(secs=F.lit(ttl_seconds))
-    return partner.isNotNull() & (partner["stamp"] > limit)
+    return partner_stamp.isNotNull() & (partner_stamp > limit)
 
 
 def _with_partner(arr: DataFrame, partners: DataFrame, segment_cols: list[str]) -> DataFrame:
     seg = ["key", "stamp", "side", *segment_cols]
-    return arr.join(partners.select(*seg, "partner"), seg)
+    return arr.join(partners.select(*seg, "prev_c", "prev_o", "partner_stamp"), seg)
 
 
 def _emitted(
@@ -132,17 +133,17 @@ def _emitted(
 ) -> DataFrame:
     """Arrival rows that emit, with their partner."""
     joined = _with_partner(arr, partners, segment_cols)
-    return joined.filter(is_live(F.col("partner"), F.col("stamp"), ttl_seconds))
+    return joined.filter(is_live(F.col("partner_stamp"), F.col("stamp"), ttl_seconds))
 
 
 def _emitted_columns(df: DataFrame) -> list[Column]:
     is_cust = F.col("side") == CUSTOMER_SIDE
     return [
-        F.when(is_cust, F.col("partner.rec.order_id")).otherwise(F.col("o.order_id")).alias("order_id"),
+        F.when(is_cust, F.col("prev_o.rec.order_id")).otherwise(F.col("o.order_id")).alias("order_id"),
         F.col("key").alias("customer_id"),
-        F.when(is_cust, F.col("c.name")).otherwise(F.col("partner.rec.name")).alias("customer_name"),
-        F.when(is_cust, F.col("c.city")).otherwise(F.col("partner.rec.city")).alias("city"),
-        F.when(is_cust, F.col("partner.rec.amount")).otherwise(F.col("o.amount")).alias("amount"),
+        F.when(is_cust, F.col("c.name")).otherwise(F.col("prev_c.rec.name")).alias("customer_name"),
+        F.when(is_cust, F.col("c.city")).otherwise(F.col("prev_c.rec.city")).alias("city"),
+        F.when(is_cust, F.col("prev_o.rec.amount")).otherwise(F.col("o.amount")).alias("amount"),
         F.col("stamp").alias("emitted_at"),
     ]
 
@@ -215,11 +216,11 @@ def order_emission_counts(
     stamp = F.col("stamp")
     by_customers = (
         partners.filter(
-            (F.col("side") == CUSTOMER_SIDE) & is_live(F.col("partner"), stamp, ttl_seconds)
+            (F.col("side") == CUSTOMER_SIDE) & is_live(F.col("partner_stamp"), stamp, ttl_seconds)
         )
         .groupBy(
-            F.col("partner.rec.file_path").alias("file_path"),
-            F.col("partner.rec.line_no").alias("line_no"),
+            F.col("prev_o.rec.file_path").alias("file_path"),
+            F.col("prev_o.rec.line_no").alias("line_no"),
         )
         .agg(F.sum("n").alias("_later"), F.min("stamp").alias("_first_later"))
     )
@@ -227,7 +228,7 @@ def order_emission_counts(
         "key",
         "stamp",
         "file_path",
-        is_live(F.col("partner"), stamp, ttl_seconds).alias("_on_arrival"),
+        is_live(F.col("partner_stamp"), stamp, ttl_seconds).alias("_on_arrival"),
     )
     o = orders.alias("o")
     with_arrival = o.join(
