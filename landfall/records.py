@@ -53,3 +53,56 @@ TARGET_SCHEMA = T.StructType(
         T.StructField("amount", AMOUNT_TYPE, False),
     ]
 )
+
+
+_SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "long": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "date": T.DateType(),
+}
+
+
+def _split_top(text: str, sep: str) -> list[str]:
+    parts, depth, cur = [], 0, []
+    for ch in text:
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        if ch == sep and depth == 0:
+            parts.append("".join(cur).strip())
+            cur = []
+        else:
+            cur.append(ch)
+    if "".join(cur).strip():
+        parts.append("".join(cur).strip())
+    return parts
+
+
+def data_type(text: str) -> T.DataType:
+    """A Spark type from its SQL name: simple types, decimal(p,s), struct<...>."""
+    t = text.strip()
+    low = t.lower()
+    if low in _SIMPLE_TYPES:
+        return _SIMPLE_TYPES[low]
+    if low.startswith("decimal(") and low.endswith(")"):
+        p, s = (int(x) for x in low[8:-1].split(","))
+        return T.DecimalType(p, s)
+    if low.startswith("struct<") and low.endswith(">"):
+        return schema(",".join(_split_top(t[7:-1], ",")).replace(":", " "))
+    raise ValueError(f"unsupported type {text}")
+
+
+def schema(ddl: str) -> T.StructType:
+    """A StructType from 'name type, name type, ...', without a running session."""
+    fields = []
+    for part in _split_top(ddl, ","):
+        name, typ = part.split(None, 1)
+        fields.append(T.StructField(name, data_type(typ), True))
+    return T.StructType(fields)

@@ -1,0 +1,174 @@
+"""The latest-value join as a stateful stream.
+
+Per key the state holds one customer slot and one order slot with their stamps
+(landing times). Each micro-batch delivers a key's new records; they are sorted
+into arrival order (landing time, customers before orders, file path, line
+number) and processed with vectorized pandas: a forward fill of each side,
+seeded from the state, gives every record the other side's slot at its arrival;
+a row is emitted where that slot is younger than the time to live. The new
+slots are stored back once per key and batch.
+
+The clock is the landing time, an event time: a zero-delay watermark on it
+lets the state of a key expire (event-time timeout) once both slots are older
+than the time to live, so idle keys leave the state store. Landing times must
+stay whole within a micro-batch and arrive in order, as a landing-folder source
+delivers them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from landfall.records import TTL_SECONDS
+
+RECORD_COLUMNS = [
+    "key",
+    "stamp",
+    "side",
+    "file_path",
+    "line_no",
+    "name",
+    "city",
+    "order_id",
+    "amount",
+]
+
+OUTPUT_SCHEMA = (
+    "order_id int, customer_id int, customer_name string, city string, "
+    "amount decimal(18,2), emitted_at timestamp, trigger string, "
+    "order_file_path string, order_line_no bigint"
+)
+STATE_SCHEMA = (
+    "has_c boolean, c_name string, c_city string, c_stamp bigint, "
+    "has_o boolean, o_order_id int, o_amount decimal(18,2), o_stamp bigint, "
+    "o_file_path string, o_line_no bigint"
+)
+
+CUSTOMER_SIDE = 0
+ORDER_SIDE = 1
+
+
+def stream_records(good: DataFrame) -> DataFrame:
+    """Good classified lines (customers and orders) as join records."""
+    is_cust = F.col("record_type") == "customer"
+    return good.select(
+        F.col("key_id").alias("key"),
+        F.col("landed_at").alias("stamp"),
+        F.when(is_cust, F.lit(CUSTOMER_SIDE)).otherwise(F.lit(ORDER_SIDE)).alias("side"),
+        "file_path",
+        "line_no",
+        "name",
+        "city",
+        "order_id",
+        "amount",
+    )
+
+
+def _carry(values: pd.Series, mask: pd.Series, seed) -> tuple[pd.Series, pd.Series]:
+    """Value of one side's slot at each row (that row's own write included), and
+    whether the slot is set, seeded by the stored slot."""
+    s = pd.concat([pd.Series([seed], dtype=object), values.where(mask).astype(object)])
+    filled = s.ffill().iloc[1:].reset_index(drop=True)
+    is_set = pd.concat([pd.Series([seed is not None]), mask.astype(bool)]).cummax()
+    return filled, is_set.iloc[1:].reset_index(drop=True).astype(bool)
+
+
+def _make_step(ttl_seconds: int):
+    ttl_us = ttl_seconds * 1_000_000
+
+    def step(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        stored = state.get if state.exists else (False,) + (None,) * 3 + (False,) + (None,) * 5
+        has_c, c_name, c_city, c_stamp, has_o, o_id, o_amount, o_stamp, o_path, o_line = stored
+        # Python string order is code-point order, which is UTF-8 byte order.
+        rows = rows.sort_values(["stamp", "side", "file_path", "line_no"], kind="stable")
+        rows = rows.reset_index(drop=True)
+        stamp_us = rows["stamp"].astype("int64") // 1000
+        is_c = rows["side"] == CUSTOMER_SIDE
+        is_o = ~is_c
+
+        def cust(col, seed):
+            return _carry(col, is_c, seed if has_c else None)
+
+        def order(col, seed):
+            return _carry(col, is_o, seed if has_o else None)
+
+        c_stamp_now, c_set = cust(stamp_us, c_stamp)
+        c_name_now, _ = cust(rows["name"], c_name)
+        c_city_now, _ = cust(rows["city"], c_city)
+        o_stamp_now, o_set = order(stamp_us, o_stamp)
+        o_id_now, _ = order(rows["order_id"], o_id)
+        o_amount_now, _ = order(rows["amount"], o_amount)
+        o_path_now, _ = order(rows["file_path"], o_path)
+        o_line_now, _ = order(rows["line_no"], o_line)
+
+        partner_set = c_set.where(is_o, o_set)
+        partner_stamp = c_stamp_now.where(is_o, o_stamp_now)
+        age = stamp_us - pd.to_numeric(partner_stamp.where(partner_set, 0))
+        live = (partner_set & (age < ttl_us)).to_numpy()
+
+        last = len(rows) - 1
+        c_now, o_now = bool(c_set.iloc[last]), bool(o_set.iloc[last])
+        state.update(
+            (
+                c_now,
+                c_name_now.iloc[last] if c_now else None,
+                c_city_now.iloc[last] if c_now else None,
+                int(c_stamp_now.iloc[last]) if c_now else None,
+                o_now,
+                int(o_id_now.iloc[last]) if o_now else None,
+                o_amount_now.iloc[last] if o_now else None,
+                int(o_stamp_now.iloc[last]) if o_now else None,
+                o_path_now.iloc[last] if o_now else None,
+                int(o_line_now.iloc[last]) if o_now else None,
+            )
+        )
+        newest_us = max(int(v.iloc[last]) for v, ok in ((c_stamp_now, c_now), (o_stamp_now, o_now)) if ok)
+        state.setTimeoutTimestamp((newest_us + ttl_us) // 1000 + 1)
+        if live.any():
+            yield pd.DataFrame(
+                {
+                    "order_id": o_id_now[live].astype("int32").to_numpy(),
+                    "customer_id": rows["key"][live].astype("int32").to_numpy(),
+                    "customer_name": c_name_now[live].to_numpy(),
+                    "city": c_city_now[live].to_numpy(),
+                    "amount": o_amount_now[live].to_numpy(),
+                    "emitted_at": rows["stamp"][live].to_numpy(),
+                    "trigger": is_c[live].map({True: "customer", False: "order"}).to_numpy(),
+                    "order_file_path": o_path_now[live].to_numpy(),
+                    "order_line_no": o_line_now[live].astype("int64").to_numpy(),
+                }
+            )
+
+    return step
+
+
+def stateful_latest_value_join(
+    records: DataFrame, ttl_seconds: int = TTL_SECONDS
+) -> DataFrame:
+    """Emitted rows of the expiring latest-value join over a stream of records.
+
+    ``records`` has the columns of ``stream_records``. The output has the join's
+    columns plus the order line that held the order slot (for audits).
+    """
+    return (
+        records.withWatermark("stamp", "0 seconds")
+        .groupBy("key")
+        .applyInPandasWithState(
+            _make_step(ttl_seconds),
+            outputStructType=OUTPUT_SCHEMA,
+            stateStructType=STATE_SCHEMA,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
+    )
