@@ -106,3 +106,60 @@ def idle_customers(latest: DataFrame, orders: DataFrame) -> DataFrame:
     """
     ordering = orders.select(F.col("customer_id").alias("id")).distinct()
     return latest.join(ordering, "id", "left_anti").select("id", "name", "city", "landed_at")
+
+
+def merge_dimension(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of good customer lines into the current-customer table by id.
+
+    Batches arrive in landing order, so a batch's last version of an id is newer
+    than the stored one and replaces it; ``versions`` adds up. Ids absent from
+    the batch stay as they are.
+    """
+    incoming = latest_customers(batch).alias("b")
+    stored = current.alias("s")
+    has_new = F.col("b.id").isNotNull()
+    return stored.join(incoming, F.col("s.id") == F.col("b.id"), "full").select(
+        F.coalesce(F.col("b.id"), F.col("s.id")).alias("id"),
+        F.when(has_new, F.col("b.name")).otherwise(F.col("s.name")).alias("name"),
+        F.when(has_new, F.col("b.city")).otherwise(F.col("s.city")).alias("city"),
+        F.when(has_new, F.col("b.landed_at")).otherwise(F.col("s.landed_at")).alias("landed_at"),
+        (F.coalesce(F.col("s.versions"), F.lit(0)) + F.coalesce(F.col("b.versions"), F.lit(0)))
+        .cast("long")
+        .alias("versions"),
+    )
+
+
+def merge_history(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of good customer lines into the customer history table.
+
+    New versions are numbered after the id's stored versions, in arrival order;
+    the id's open version is closed at the first new version's landing time.
+    """
+    fresh = customer_versions(batch)
+    first_new = fresh.filter(F.col("version") == 1).select(
+        "id", F.col("valid_from").alias("_close_at")
+    )
+    stored_max = current.groupBy("id").agg(F.max("version").alias("_max"))
+    numbered = fresh.join(stored_max, "id", "left").select(
+        "id",
+        (F.col("version") + F.coalesce(F.col("_max"), F.lit(0))).cast("int").alias("version"),
+        "name",
+        "city",
+        "valid_from",
+        "valid_to",
+        "file_path",
+        "line_no",
+    )
+    closed = current.join(first_new, "id", "left").select(
+        "id",
+        "version",
+        "name",
+        "city",
+        "valid_from",
+        F.when(F.col("valid_to").isNull(), F.col("_close_at"))
+        .otherwise(F.col("valid_to"))
+        .alias("valid_to"),
+        "file_path",
+        "line_no",
+    )
+    return closed.unionByName(numbered)
