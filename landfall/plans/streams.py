@@ -45,7 +45,9 @@ def _settings(spark: SparkSession, tables_dir: str, profile: str) -> dict:
 class _Run:
     """A replay of landed lines through one stream job, with its folders."""
 
-    def __init__(self, spark, tables_dir, name, *types: RecordType, join=True, must_cut=()):
+    def __init__(
+        self, spark, tables_dir, name, *types: RecordType, join=True, must_cut=(), clock="landing"
+    ):
         self.spark = spark
         self.work = _work_dir(spark, name)
         tagged = tagged_lines(spark, tables_dir, *types)
@@ -53,7 +55,9 @@ class _Run:
         self.cuts = cuts
         self.replay = LandingReplay(spark, tagged, self.work, cuts)
         prior = tables(spark, tables_dir)["customer_order"] if join else None
-        self.job = CustomerOrderJob(spark, os.path.join(self.work, "out"), prior, join=join)
+        self.job = CustomerOrderJob(
+            spark, os.path.join(self.work, "out"), prior, join=join, clock=clock
+        )
         self.checkpoint = os.path.join(self.work, "checkpoint")
 
     def run(self, drops, trigger=None, land_first=False):
@@ -117,6 +121,18 @@ def stream_join_with_ttl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.job.emitted()
 
 
+def wall_clock_ttl_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream join with the six-hour expiry on the processing clock.
+
+    Every record is stamped with the time its micro-batch runs, as a live job that
+    has no landing times would do; a replay of history then never expires a slot,
+    and the result depends on when the batches ran.
+    """
+    r = _Run(spark, tables_dir, "wall-clock-join", clock="processing")
+    r.run(r.replay.drops)
+    return r.job.emitted()
+
+
 def stream_rejects_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines of both feeds, quarantined by the running job."""
     r = _Run(spark, tables_dir, "stream-quarantine")
