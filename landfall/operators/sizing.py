@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a small dimension-like side (landings, segments summaries of a
-# small key set, settings) is broadcast to every executor.
+# Rows up to which a small side (one row per landed file, nations) is broadcast
+# to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The count stops after ``max_rows + 1`` rows, so measuring a large side is cheap.
+    Only ``max_rows + 1`` result rows are counted; the side itself is still
+    computed once for the measurement, so this suits aggregates of a few columns.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
