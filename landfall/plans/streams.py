@@ -23,6 +23,7 @@ from landfall.session import checkpoint_root
 from landfall.sinks.tables import TargetTable
 from landfall.sources import settings as settings_src
 from landfall.sources.replay import LandingReplay, landing_cuts
+from landfall.streaming.monitor import WindowMonitor, start_monitor
 from landfall.streaming.pipeline import CustomerOrderJob, start
 
 # Drops a replay is cut into: enough micro-batches for state to cross batches.
@@ -133,6 +134,24 @@ def wall_clock_ttl_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.job.emitted()
 
 
+def windowed_line_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten-minute landing-window monitor run as a stream over the landings."""
+    work = _work_dir(spark, "window-monitor")
+    tagged = tagged_lines(spark, tables_dir)
+    replay = LandingReplay(spark, tagged, work, landing_cuts(tagged, REPLAY_DROPS))
+    monitor = WindowMonitor(spark, os.path.join(work, "windows"))
+    q = start_monitor(monitor, replay.stream(), os.path.join(work, "checkpoint"))
+    try:
+        for k in replay.drops:
+            replay.land(k)
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    if q.exception() is not None:
+        raise q.exception()
+    return monitor.table()
+
+
 def stream_rejects_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines of both feeds, quarantined by the running job."""
     r = _Run(spark, tables_dir, "stream-quarantine")

@@ -112,3 +112,20 @@ def test_expired_slots_leave_the_state(spark, tmp_path):
     last = max(int(p.split("=")[1]) for p in os.listdir(job.slots.root) if p.startswith("v="))
     keys = {r.key for r in spark.read.parquet(os.path.join(job.slots.root, f"v={last}")).collect()}
     assert keys == {2}
+
+
+def test_window_monitor_stream_equals_batch(spark, tmp_path):
+    from landfall.operators import metrics
+    from landfall.streaming.monitor import WindowMonitor, start_monitor
+
+    tagged = _landings(spark)
+    replay = LandingReplay(spark, tagged, str(tmp_path / "win"), [T0 + timedelta(hours=x) for x in (2, 20)])
+    monitor = WindowMonitor(spark, str(tmp_path / "win" / "windows"))
+    q = start_monitor(monitor, replay.stream(), str(tmp_path / "win" / "checkpoint"))
+    for k in replay.drops:
+        replay.land(k)
+        q.processAllAvailable()
+    q.stop()
+    got = collections.Counter(tuple(r) for r in monitor.table().collect())
+    want = collections.Counter(tuple(r) for r in metrics.windowed_counts(ingest.classify(tagged)).collect())
+    assert got == want
