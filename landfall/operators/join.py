@@ -65,6 +65,20 @@ def arrivals(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return cust.unionByName(ords)
 
 
+def materialized(arr: DataFrame) -> DataFrame:
+    """The arrivals written once to the session's checkpoint folder.
+
+    The segment summaries and the join back to the rows both read the arrivals;
+    without this the raw lines would be scanned, parsed and classified twice.
+    Checkpointing also cuts the lineage, so a lost executor re-reads typed rows
+    instead of re-parsing text.
+    """
+    from landfall.session import checkpoint_root
+
+    checkpoint_root(arr.sparkSession)
+    return arr.checkpoint(eager=True)
+
+
 def segment_partners(
     arr: DataFrame, segment_cols: list[str], pos_col: str
 ) -> DataFrame:
@@ -155,7 +169,7 @@ def latest_value_join(
 
     ``ttl_seconds=None`` turns expiry off.
     """
-    arr = arrivals(customers, orders)
+    arr = materialized(arrivals(customers, orders))
     partners = segment_partners(arr, ["file_path"], "line_no")
     out = _emitted(arr, partners, ["file_path"], ttl_seconds)
     return out.select(
@@ -171,7 +185,7 @@ def join_with_ttl_ordered(
 ) -> DataFrame:
     """Emitted rows with the arrival order of the triggering record kept as
     columns (side, file_path, line_no), for reports that sequence emissions."""
-    arr = arrivals(customers, orders)
+    arr = materialized(arrivals(customers, orders))
     partners = segment_partners(arr, ["file_path"], "line_no")
     out = _emitted(arr, partners, ["file_path"], ttl_seconds)
     return out.select(
@@ -187,7 +201,7 @@ def join_with_ttl_ordered(
 
 def join_on_order(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order with the latest earlier customer version of its key, no expiry."""
-    arr = arrivals(customers, orders)
+    arr = materialized(arrivals(customers, orders))
     partners = segment_partners(arr, ["file_path"], "line_no")
     out = _emitted(arr.filter(F.col("side") == ORDER_SIDE), partners, ["file_path"], None)
     return out.select(*_emitted_columns(out))
@@ -195,7 +209,7 @@ def join_on_order(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def join_on_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each customer version with the latest earlier order of its key, no expiry."""
-    arr = arrivals(customers, orders)
+    arr = materialized(arrivals(customers, orders))
     partners = segment_partners(arr, ["file_path"], "line_no")
     out = _emitted(arr.filter(F.col("side") == CUSTOMER_SIDE), partners, ["file_path"], None)
     return out.select(*_emitted_columns(out))
@@ -211,7 +225,7 @@ def order_emission_counts(
     Customer-triggered emissions are counted per customer segment (all rows of a
     segment see the same order) and attributed to that order's line.
     """
-    arr = arrivals(customers, orders)
+    arr = materialized(arrivals(customers, orders))
     partners = segment_partners(arr, ["file_path"], "line_no")
     stamp = F.col("stamp")
     by_customers = (
