@@ -71,7 +71,7 @@ def failing_field(classified: DataFrame) -> Column:
     )
     return F.when(
         F.col("status") == "bad_value",
-        F.when(is_customer, F.lit(CUSTOMER.header_token)).otherwise(order_field),
+        F.when(is_customer, F.lit("id")).otherwise(order_field),
     )
 
 
