@@ -9,6 +9,7 @@ import model
 from helpers import tagged
 from landfall.operators import ingest, metrics
 
+# Made-up customer and order lines covering every status and conversion rule.
 CUSTOMER_LINES = [
     ("\ufeffID,Name,City", "header", None),
     ("  id , name", "header", None),

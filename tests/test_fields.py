@@ -7,6 +7,7 @@ import model
 from helpers import one_column, tagged
 from landfall.operators import ingest
 
+# Made-up lines: quoting, padding, empty and extra fields.
 SPLIT_CASES = [
     ('1,John Doe,Jakarta', ["1", "John Doe", "Jakarta"]),
     ('2,"Jane Doe","New York, NY"', ["2", "Jane Doe", "New York, NY"]),
