@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from landfall.operators.staging import materialized
 from landfall.records import AMOUNT_TYPE, TTL_SECONDS
 
 CUSTOMER_SIDE = 0
@@ -65,20 +66,6 @@ def arrivals(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return cust.unionByName(ords)
 
 
-def materialized(arr: DataFrame) -> DataFrame:
-    """The arrivals written once to the session's checkpoint folder.
-
-    The segment summaries and the join back to the rows both read the arrivals;
-    without this the raw lines would be scanned, parsed and classified twice.
-    Checkpointing also cuts the lineage, so a lost executor re-reads typed rows
-    instead of re-parsing text.
-    """
-    from landfall.session import checkpoint_root
-
-    checkpoint_root(arr.sparkSession)
-    return arr.checkpoint(eager=True)
-
-
 def segment_partners(
     arr: DataFrame, segment_cols: list[str], pos_col: str
 ) -> DataFrame:

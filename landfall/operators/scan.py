@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from landfall.operators.staging import materialized
+
 # Lines per block of one file within a key: bounds the rows one task sorts for
 # numbering inside a chunk.
 LINE_BLOCK = 100_000
@@ -30,9 +32,10 @@ def sequence_within_key(
     """Number rows 1, 2, ... per ``key`` in the order (``prefix``..., ``line_col``).
 
     Adds ``seq`` (BIGINT) and ``next_prefix``: a struct of the ``prefix`` values of
-    the next row of the same key, null for the last row.
+    the next row of the same key, null for the last row. The input is read twice
+    (chunk counts, then the rows), so it is materialized once first.
     """
-    d = df.withColumn("_blk", F.floor(F.col(line_col) / F.lit(block)))
+    d = materialized(df).withColumn("_blk", F.floor(F.col(line_col) / F.lit(block)))
     chunk_cols = [key, *prefix, "_blk"]
     order = [*prefix, "_blk"]
     w = Window.partitionBy(key).orderBy(*order)
