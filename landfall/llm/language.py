@@ -84,7 +84,7 @@ class Languages:
 
     def phrases(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Phrases (language x block) of the greedy parse of each block; blocks by falling length."""
-        out = np.ones((len(self.tables), len(starts)), dtype=np.int64)
+        out = np.zeros((len(self.tables), len(starts)), dtype=np.int64)
         alive = np.searchsorted(-lengths, -np.arange(int(lengths.max(initial=0))), side="left")
         state = np.zeros(out.shape, dtype=np.int64)
         for i, n in enumerate(alive):
@@ -97,7 +97,7 @@ class Languages:
                 # A character that the sample lacks is a phrase by itself.
                 out[k, stuck] += new[stuck] == 0
                 state[k, :n] = new
-        return out
+        return out + (state > 0)
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """(language, score) of each text; the score is the runner-up's share of extra phrases."""

@@ -140,7 +140,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                    & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (reach >= need))
     rest = F.greatest(F.col("x.n") - F.col("x.p"), F.col("y.n") - F.col("y.p"))
     asked = F.greatest(F.least("x.m", "y.m"), need - rest)
-    close = (pairs.select(F.col("x.k").alias("a"), F.col("y.k").alias("b"), asked.alias("asked"))
+    close = (pairs.select(F.least("x.k", "y.k").alias("a"), F.greatest("x.k", "y.k").alias("b"), asked.alias("asked"))
              .groupBy("a", "b", "asked").agg(F.count("*").alias("c")).filter("c >= asked").select("a", "b"))
     more = verified(docs, stored(close, "open-pairs"), size, percent)
     final = components(links.unionByName(more))
