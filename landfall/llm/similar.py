@@ -26,7 +26,7 @@ from landfall.llm.components import components
 from landfall.llm.storage import stored
 
 COMMON = 200_000  # shingles whose frequency is sent to all tasks; it orders prefixes, no more
-MATCHES = 4  # most shared shingles that a document may ask for
+MATCHES = 2  # most shared shingles a document may ask for; each more costs a row per member of a large group
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,31 +115,51 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     table = stored(docs.select("doc_id", "text", F.hash("text").alias("version")).mapInArrow(
         sets, "doc_id long, version int, n long, k long, m int, prefix array<long>"), "shingle-prefixes")
-    tokens = (table.filter(F.size("prefix") > 0).dropDuplicates(["k"])
-              .select("k", "n", "m", F.size("prefix").alias("p"), F.posexplode("prefix").alias("i", "t")))
-    meeting = stored(tokens.groupBy("t").agg(F.min("k").alias("leader"), F.max("k").alias("last"))
-                     .filter("leader != last").drop("last"), "shared-shingles")
-    tokens = stored(tokens.join(meeting, "t"), "meeting-prefixes")
-
-    # First every class against the leader with which it shares most.
-    led = tokens.filter("k != leader").groupBy("k", "leader").agg(F.count("*").alias("c"))
+    # Most prefix shingles occur in one class only and are left out before rows are exchanged.
+    again = table.select(F.explode("prefix").alias("t")).groupBy("t").agg(F.count("*").alias("n")).filter("n > 1")
+    known = spark.sparkContext.broadcast(bitmap(again, "t"))
+
+    def meeting_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            t = b.column(3).flatten().to_numpy()
+            p = b.column(3).value_lengths().to_numpy()
+            row = np.repeat(np.arange(b.num_rows), p)
+            i = np.arange(len(t)) - np.repeat(np.cumsum(p) - p, p)
+            keep = holds(known.value, t)
+            row = row[keep]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(t[keep]), *(b.column(c).take(pa.array(row)) for c in range(3)), pa.array(p[row].astype(np.int32)),
+                 pa.array(i[keep].astype(np.int32))], ["t", "k", "n", "m", "p", "i"])
+
+    tokens = stored(table.filter(F.size("prefix") > 0).select("k", "n", "m", "prefix").mapInArrow(
+        meeting_rows, "t long, k long, n long, m int, p int, i int").dropDuplicates(["t", "k"]), "meeting-prefixes")
+    # A shingle's leader is the class that has it earliest: one with few rare shingles of its own, such as
+    # the original of many edited copies.
+    leaders = stored(tokens.groupBy("t").agg(F.min(F.struct("i", "k")).alias("x"), F.min("k").alias("low"), F.max("k").alias("high"))
+                     .filter("low != high").select("t", F.col("x.k").alias("leader")), "shared-shingles")
+    tokens = tokens.join(leaders, "t")
+
+    # First every class against the leader with which it shares most. Similar sets of one size share at
+    # least t / (1 + t) of their prefixes; half of that is asked for, as some shingles have other leaders.
+    led = tokens.filter("k != leader").groupBy("k", "leader", "p").agg(F.count("*").alias("c")).filter(
+        F.col("c") * 2 * (100 + percent) >= F.col("p") * percent)
     stars = led.groupBy("k").agg(F.max(F.struct("c", "leader")).alias("x")).select(F.col("k").alias("a"), F.col("x.leader").alias("b"))
     links = verified(docs, stars, size, percent)
     joined = components(links)
 
     # Then all pairs that are still apart: at least one of the two is not with the shingle's leader.
     named = joined.select(F.col("node").alias("k"), "component")
-    leaders = joined.select(F.col("node").alias("leader"), F.col("component").alias("lead"))
-    apart = stored(tokens.join(named, "k", "left").join(leaders, "leader", "left").select(
+    leads = joined.select(F.col("node").alias("leader"), F.col("component").alias("lead"))
+    apart = stored(tokens.join(named, "k", "left").join(leads, "leader", "left").select(
         "t", "k", "n", "m", "p", "i", F.coalesce("component", "k").alias("g"), F.coalesce("lead", "leader").alias("lead")), "placed-prefixes")
     x, y = apart.filter("g != lead").alias("x"), apart.alias("y")
     need = F.ceil(F.lit(percent) * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent))
-    reach = F.least("x.i", "y.i") + F.least(F.col("x.n") - F.col("x.i"), F.col("y.n") - F.col("y.i"))
-    pairs = x.join(y, (F.col("x.t") == F.col("y.t")) & (F.col("x.g") != F.col("y.g"))
+    # The first m shared shingles of similar sets leave enough shingles behind them in both.
+    asked = F.least("x.m", "y.m")
+    early = F.least(F.col("x.n") - F.col("x.i"), F.col("y.n") - F.col("y.i")) > need - asked
+    pairs = x.join(y, (F.col("x.t") == F.col("y.t")) & (F.col("x.g") != F.col("y.g")) & early
                    & ((F.col("y.g") == F.col("y.lead")) | (F.col("x.k") < F.col("y.k")))
-                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (reach >= need))
-    rest = F.greatest(F.col("x.n") - F.col("x.p"), F.col("y.n") - F.col("y.p"))
-    asked = F.greatest(F.least("x.m", "y.m"), need - rest)
+                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
     close = (pairs.select(F.least("x.k", "y.k").alias("a"), F.greatest("x.k", "y.k").alias("b"), asked.alias("asked"))
              .groupBy("a", "b", "asked").agg(F.count("*").alias("c")).filter("c >= asked").select("a", "b"))
     more = verified(docs, stored(close, "open-pairs"), size, percent)
@@ -169,6 +189,16 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash: enough to tell the shingles of two texts apart."""
+    return (grams >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    five = np.frombuffer(data.as_buffer(), dtype=np.uint8).reshape(-1, 5)
+    return np.pad(five, ((0, 0), (0, 3))).view("<u8").ravel()
+
+
 def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are similar enough, by their full shingle sets."""
     spark = docs.sparkSession
@@ -184,15 +214,15 @@ def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
                 chosen = first[holds(wanted.value, keys[first]) & (sizes[first] > 0)]
                 start = np.cumsum(sizes) - sizes
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[chosen]), pa.array([grams[start[i]:start[i] + sizes[i]].tobytes() for i in chosen], pa.binary())], ["k", "s"])
+                    pa.array(keys[chosen]), pa.array([_packed(grams[start[i]:start[i] + sizes[i]]) for i in chosen], pa.binary())], ["k", "s"])
 
-    found = stored(docs.select("text").mapInArrow(sets, "k long, s binary").dropDuplicates(["k"]), "shingle-sets")
+    found = docs.select("text").mapInArrow(sets, "k long, s binary").dropDuplicates(["k"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             keep = []
             for left, right in zip(b.column(2), b.column(3)):
-                left, right = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (left, right))
+                left, right = _unpacked(left), _unpacked(right)
                 both = len(np.intersect1d(left, right, assume_unique=True))
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))

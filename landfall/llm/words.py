@@ -104,10 +104,14 @@ def split(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, start, end, np.searchsorted(start, offsets))
 
 
-def word_hashes(words: Words, which: int = 0) -> np.ndarray:
+def word_hashes(words: Words, which: int = 0, at_once: int = 1 << 17) -> np.ndarray:
     """A 64-bit hash of every word's bytes; ``which`` picks one of two independent ones."""
     values = np.random.default_rng(which + 1).integers(1, 1 << 63, 256, dtype=np.uint64)
-    return stretch_hashes(values[words.data], words.start, words.end, which)
+    out = np.empty(len(words.start), dtype=np.uint64)
+    for i in range(0, len(out), at_once):
+        start, end = words.start[i:i + at_once], words.end[i:i + at_once]
+        out[i:i + at_once] = stretch_hashes(values[words.data[start[0]:end[-1]]], start - start[0], end - start[0], which)
+    return out
 
 
 def slices(batch: pa.RecordBatch, text: int, at_once: int = 4 << 20) -> Iterator[pa.RecordBatch]:
