@@ -15,6 +15,7 @@ import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from landfall.records import AMOUNT_TYPE
 
@@ -37,7 +38,7 @@ _INT_PATTERN = r"\A[+-]?[0-9]+\z"
 _AMOUNT_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _MANTISSA_PATTERN = r"\A[+-]?([0-9]*)(?:\.([0-9]*))?"
 _EXPONENT_PATTERN = r"[eE]([+-]?[0-9]+)\z"
-# Stand-in for an exponent too large for a long: far beyond any finite amount.
+# Exponents are cut to this size: far beyond any finite amount, yet safe to add to.
 _HUGE_EXPONENT = 10**15
 
 
@@ -70,7 +71,7 @@ def _amount_parts(t: Column) -> tuple[Column, Column, Column]:
         F.when(exp_text == "", F.lit(0).cast("long"))
         .otherwise(
             F.coalesce(
-                exp_text.try_cast("long"),
+                F.greatest(F.least(exp_text.try_cast("long"), F.lit(_HUGE_EXPONENT)), F.lit(-_HUGE_EXPONENT)),
                 F.when(exp_text.startswith("-"), F.lit(-_HUGE_EXPONENT)).otherwise(
                     F.lit(_HUGE_EXPONENT)
                 ),
@@ -85,14 +86,16 @@ def parse_amount(text: Column) -> Column:
     return parse_ascii_amount(ascii_digits(text))
 
 
-def parse_ascii_amount(t: Column) -> Column:
-    """``parse_amount`` of text whose digits are already ASCII.
+def parse_ascii_amount(t: Column, data_type: DecimalType | None = None) -> Column:
+    """``parse_amount`` of text whose digits are already ASCII, for any decimal type.
 
     Without an exponent the cast is direct. With one, the order of magnitude is
     worked out from the text first, so that values far outside the range are
-    rejected, and values far below a cent become 0.00, without asking the JVM to
+    rejected, and values far below the last place become zero, without asking the JVM to
     rescale by an enormous power of ten.
     """
+    precision, scale = (data_type.precision, data_type.scale) if data_type else (18, 2)
+    kind = data_type or AMOUNT_TYPE
     valid = t.rlike(_AMOUNT_PATTERN)
     has_exponent = F.instr(F.lower(t), "e") > 0
     int_part, frac_part, exponent = _amount_parts(t)
@@ -101,14 +104,14 @@ def parse_ascii_amount(t: Column) -> Column:
     leading_zeros = F.length(digits) - significant
     # |value| lies in [10^(magnitude-1), 10^magnitude).
     magnitude = F.length(int_part).cast("long") - leading_zeros + exponent
-    zero = F.lit(0).cast(AMOUNT_TYPE)
+    zero = F.lit(0).cast(kind)
     return F.when(
         valid,
-        F.when(~has_exponent, t.try_cast(AMOUNT_TYPE))
+        F.when(~has_exponent, t.try_cast(kind))
         .when(significant == 0, zero)
-        .when(magnitude > 16, F.lit(None).cast(AMOUNT_TYPE))
-        .when(magnitude < -2, zero)
-        .otherwise(t.try_cast(AMOUNT_TYPE)),
+        .when(magnitude > precision - scale, F.lit(None).cast(kind))
+        .when(magnitude < -scale, zero)
+        .otherwise(t.try_cast(kind)),
     )
 
 

@@ -37,8 +37,6 @@ WHITESPACE_CHARS = "".join(
 _FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"?)*+)'
 # A quoted section inside a field; its content keeps doubled quotes for now.
 _QUOTED_PATTERN = r'"((?:[^"]++|"")*+)"?'
-# Separator of an unquoted line, with the padding around it.
-_PLAIN_SEPARATOR = "[\\x00-\\x20]*,[\\x00-\\x20]*"
 
 
 def _col(c: Column | str) -> Column:
@@ -71,11 +69,11 @@ def split_fields(clean: Column | str) -> Column:
     runs to the end of the line. Fields are trimmed after unquoting, trailing empty
     fields count, and an empty line gives one empty field.
 
-    Lines without a quote take a plain split on padded commas; only quoted lines
-    pay for the regular expressions.
+    Lines without a quote take a plain split; only quoted lines pay for the regular
+    expressions. Either way the work grows in proportion to the line's length.
     """
     c = _col(clean)
-    plain = F.split(c, _PLAIN_SEPARATOR, -1)
+    plain = F.transform(F.split(c, ",", -1), lambda f: F.btrim(f, F.lit(TRIM_CHARS)))
     raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD_PATTERN), 1)
     quoted = F.transform(
         raw,
@@ -90,15 +88,11 @@ def split_fields(clean: Column | str) -> Column:
 def is_header(clean: Column | str, fields: Column | str, token: Column | str) -> Column:
     """True when a cleaned line is a header for the record type's token.
 
-    The lower-cased line equals the token, starts with the token and a comma, or
-    its first field lower-cased equals the token. Case, quotes, padding and one
-    leading BOM do not matter; an empty line is never a header.
+    Its first field equals the token. Case, quotes, padding and one leading BOM do not
+    matter; an empty line is never a header.
     """
-    c = _col(clean)
     t = F.lower(_col(token) if not isinstance(token, str) else F.lit(token))
-    low = F.lower(c)
-    first = F.lower(F.get(_col(fields), 0))
-    return (c != "") & ((low == t) | low.startswith(F.concat(t, F.lit(","))) | (first == t))
+    return (_col(clean) != "") & (F.lower(F.get(_col(fields), 0)) == t)
 
 
 def utf16_units(text: Column | str) -> Column:

@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.numbers import ascii_digits, parse_ascii_int32
+from landfall.functions.numbers import ascii_digits, parse_ascii_amount, parse_ascii_int32
 from landfall.functions.text import is_header
 from landfall.operators.ingest import stage
 
 _LONG_PATTERN = r"\A[+-]?[0-9]+\z"
-_DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,4})?\z"
 _DOUBLE_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
@@ -36,7 +35,7 @@ def convert(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.LongType):
         return F.when(t.rlike(_LONG_PATTERN), t.try_cast("long"))
     if isinstance(data_type, T.DecimalType):
-        return F.when(t.rlike(_DECIMAL_PATTERN), t.try_cast(data_type))
+        return parse_ascii_amount(t, data_type)
     if isinstance(data_type, T.DoubleType):
         return F.when(t.rlike(_DOUBLE_PATTERN), t.try_cast("double"))
     if isinstance(data_type, T.BooleanType):

@@ -14,6 +14,7 @@ from landfall.operators import orders as order_ops
 from landfall.operators import target as target_ops
 from landfall.plans.common import classified, good_customers, good_orders, tables
 from landfall.records import ORDER
+from landfall.sinks.tables import new_version
 from landfall.sources import landings
 from landfall.sources import settings as settings_src
 
@@ -145,8 +146,8 @@ def target_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_target(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The target without exact duplicates."""
-    return target_ops.dedupe(_target(spark, tables_dir))
+    """The target rewritten without exact duplicates, as stored."""
+    return new_version(target_ops.dedupe(_target(spark, tables_dir)))
 
 
 def _emitted_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,8 +160,9 @@ def reconcile_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_target_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The target after merging the run by order id."""
-    return target_ops.upsert_by_order(_target(spark, tables_dir), _emitted_ordered(spark, tables_dir))
+    """The target rewritten with the run merged in by order id, as stored."""
+    merged = target_ops.upsert_by_order(_target(spark, tables_dir), _emitted_ordered(spark, tables_dir))
+    return new_version(merged)
 
 
 def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:

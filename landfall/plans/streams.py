@@ -30,8 +30,6 @@ from landfall.streaming.pipeline import CustomerOrderJob, start
 REPLAY_DROPS = 6
 # Landing time at which a stopped-and-restarted run is stopped.
 RESTART_AT = datetime(2026, 3, 16, tzinfo=timezone.utc)
-# How long to wait for a micro-batch before giving up.
-BATCH_TIMEOUT_SECONDS = 1800
 
 
 def _work_dir(spark: SparkSession, name: str) -> str:
@@ -69,7 +67,8 @@ class _Run:
         q = start(self.job, self.replay.stream(), self.checkpoint, trigger)
         try:
             if trigger and trigger.get("availableNow"):
-                q.awaitTermination(BATCH_TIMEOUT_SECONDS)
+                # However long the backlog takes: stopping early would leave rows out.
+                q.awaitTermination()
             else:
                 for k in drops:
                     self.replay.land(k)
@@ -190,15 +189,10 @@ def append_to_target(spark: SparkSession, tables_dir: str, profile: str = "uat")
     settings = _settings(spark, tables_dir, profile)
     target = TargetTable(spark, _work_dir(spark, "append"), tables(spark, tables_dir)["customer_order"])
     rows = _joined(spark, tables_dir).select(*TARGET_COLUMNS)
-    target.publish(rows.repartition(_partitions(settings)), "append", 0)
+    target.publish(rows, "append", 0, rows_per_write=int(settings["batch.size"]))
     return target.contents()
 
 
-def _partitions(settings: dict) -> int:
-    """Write parallelism from the profile; each task appends in batches of batch.size."""
-    return max(1, int(settings.get("env.parallelism") or 1))
-
-
 def replay_safe_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the join's rows in batches by landing day, each delivered twice; the
     ledger skips the second delivery, so the target equals one clean append."""

@@ -10,12 +10,15 @@ already in the ledger is skipped.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.functions.text import utf16_units
 from landfall.records import TARGET_COLUMNS, TARGET_SCHEMA, TARGET_TEXT_UNITS
+from landfall.session import checkpoint_root
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -29,9 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows of a table, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
+def write_batch(df: DataFrame, table_dir: str, batch_id: int | str, rows_per_write: int = 0) -> None:
+    """Write one micro-batch's rows of a table, replacing an earlier attempt.
+
+    ``rows_per_write`` bounds the rows of each file (0: no bound).
+    """
+    df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_write).parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
@@ -41,6 +47,15 @@ def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
 
 
+def batch_ids(spark: SparkSession, folder: str, prefix: str = "batch_id=") -> list[int]:
+    """Numbers of the micro-batches that have an entry in ``folder``, in ascending order."""
+    if not path_exists(spark, folder):
+        return []
+    fs, p = _jvm_fs(spark, folder)
+    names = [entry.getPath().getName().removeprefix(prefix) for entry in fs.listStatus(p)]
+    return sorted(int(n) for n in names if n.isdigit())
+
+
 class Ledger:
     """Published (query id, batch id) pairs, one marker file each, in a shared folder."""
 
@@ -54,6 +69,13 @@ class Ledger:
     def contains(self, query_id: str, batch_id: int) -> bool:
         return path_exists(self.spark, os.path.join(self._marker(query_id, batch_id), "_SUCCESS"))
 
+    def tags(self) -> DataFrame:
+        """``batch_id`` folder names of all published batches, one small row each."""
+        if not path_exists(self.spark, self.dir):
+            return self.spark.createDataFrame([], "tag string")
+        entries = self.spark.read.schema("query_id string, batch_id long").option("recursiveFileLookup", "true").parquet(self.dir)
+        return entries.select(F.concat_ws("-", "query_id", "batch_id").alias("tag"))
+
     def record(self, query_id: str, batch_id: int) -> None:
         self.spark.createDataFrame([(query_id, batch_id)], "query_id string, batch_id long").write.mode(
             "overwrite"
@@ -68,6 +90,18 @@ def split_storable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.filter(~too_long), rows.filter(too_long)
 
 
+def new_version(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as a new version of the target table and return what was stored.
+
+    The version before stays whole until readers have moved on, so a failed write
+    leaves no half-written table.
+    """
+    spark = rows.sparkSession
+    path = os.path.join(checkpoint_root(spark), f"target-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 class TargetTable:
     """The relational target kept as a Parquet table: prior rows plus published batches.
 
@@ -84,32 +118,29 @@ class TargetTable:
         self.rows_dir = os.path.join(root, "rows")
         self.quarantine_dir = os.path.join(root, "quarantine")
 
-    def publish(self, rows: DataFrame, query_id: str, batch_id: int) -> bool:
+    def publish(self, rows: DataFrame, query_id: str, batch_id: int, rows_per_write: int = 0) -> bool:
         """Append a batch of joined rows once; returns False when already published."""
         if self.ledger.contains(query_id, batch_id):
             return False
         good, oversize = split_storable(rows.select(*TARGET_COLUMNS))
         tag = f"{query_id}-{batch_id}"
-        write_batch(good, self.rows_dir, tag)
+        write_batch(good, self.rows_dir, tag, rows_per_write)
         write_batch(oversize, self.quarantine_dir, tag)
         self.ledger.record(query_id, batch_id)
         return True
 
     def contents(self) -> DataFrame:
         """The table as it stands: prior rows plus every published batch."""
-        published = read_batches(self.spark, self.rows_dir, TARGET_SCHEMA)
+        published = self._published(self.rows_dir)
         if self.prior is None:
             return published
         return self.prior.select(*TARGET_COLUMNS).unionByName(published)
 
     def quarantined(self) -> DataFrame:
-        return read_batches(self.spark, self.quarantine_dir, TARGET_SCHEMA)
-
-
-def committed_rows(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """Rows of every batch folder of a table."""
-    return read_batches(spark, table_dir, schema)
-
+        return self._published(self.quarantine_dir)
 
-def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    def _published(self, table_dir: str) -> DataFrame:
+        """Rows of batches in the ledger; a folder without an entry was never committed."""
+        tagged = StructType([*TARGET_SCHEMA.fields, StructField("batch_id", StringType())])
+        rows = read_batches(self.spark, table_dir, tagged)
+        return rows.join(self.ledger.tags(), F.col("batch_id") == F.col("tag"), "left_semi").select(*TARGET_COLUMNS)

@@ -45,34 +45,23 @@ def clean(value) -> str:
 
 
 def split(line: str) -> list[str]:
-    out, cur, quoted, i = [], [], False, 0
-    while i < len(line):
-        ch = line[i]
-        if ch == '"':
-            if quoted and i + 1 < len(line) and line[i + 1] == '"':
-                cur.append('"')
-                i += 2
-                continue
-            quoted = not quoted
-            i += 1
-            continue
-        if ch == "," and not quoted:
-            out.append(trim("".join(cur)))
-            cur = []
-            i += 1
-            continue
-        cur.append(ch)
-        i += 1
-    out.append(trim("".join(cur)))
-    return out
+    """A comma ends a field when an even number of quotes stands before it."""
+    ends = [i for i, ch in enumerate(line) if ch == "," and line.count('"', 0, i) % 2 == 0]
+    return [trim(unquoted(line[a + 1 : b])) for a, b in zip([-1, *ends], [*ends, len(line)])]
+
+
+def unquoted(field: str) -> str:
+    """Quotes cut a field into outer and inner parts, in turn. Nothing between two inner
+    parts means that a doubled quote stood there: one literal quote."""
+    parts = field.split('"')
+    return "".join(
+        '"' if k % 2 == 0 and 0 < k < len(parts) - 1 and part == "" else part
+        for k, part in enumerate(parts)
+    )
 
 
 def is_header(value, token: str) -> bool:
-    n = clean(value)
-    if n == "":
-        return False
-    low = n.lower()
-    return low == token or low.startswith(token + ",") or split(n)[0].lower() == token
+    return clean(value) != "" and split(clean(value))[0].lower() == token
 
 
 def _ascii(s: str) -> str:
