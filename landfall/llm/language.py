@@ -7,7 +7,7 @@ the longest phrases that occur there; it is in the language that needs the fewes
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,16 +60,27 @@ def suffix_automaton(codes: np.ndarray) -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=2)
+def _languages(samples: tuple[tuple[str, str], ...]) -> Languages:
+    return Languages(dict(samples))
+
+
 class Languages:
-    """Suffix automata of several languages over one shared alphabet."""
+    """Suffix automata of several languages over one shared alphabet.
+
+    Only the samples travel to the tasks; a Python worker builds the automata once.
+    """
+
+    def __reduce__(self):
+        return _languages, (self.samples,)
 
     def __init__(self, samples: dict[str, str]):
+        self.samples = tuple(sorted(samples.items()))
         self.names = sorted(samples)
         letters, counts = np.unique([c for t in samples.values() for c in t.lower() if c.isalpha()], return_counts=True)
         self.letters = sorted(letters[np.argsort(-counts, kind="stable")][:ALPHABET - 2].tolist())
-        self._codes = None
+        self._codes: np.ndarray | None = None
         self.tables = [suffix_automaton(self.code(samples[n])[0]).ravel() for n in self.names]
-        self._codes = None
 
     def code(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Codes of a text with runs of non-letters as one, and which characters are letters."""
