@@ -60,7 +60,7 @@ def suffix_automaton(codes: np.ndarray) -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _languages(samples: tuple[tuple[str, str], ...]) -> Languages:
     return Languages(dict(samples))
 
@@ -130,7 +130,7 @@ class Languages:
                 for k, s, (_, letters) in zip(total.argmin(axis=0), score, coded)]
 
 
-def learn(docs: DataFrame, use: Column, chars: int = 32_768, pieces: int = 64) -> Languages | None:
+def learn(docs: DataFrame, use: Column, chars: int = 16_384, pieces: int = 64) -> Languages | None:
     """Automata from a bounded sample of the labelled rows of ``docs`` for which ``use`` holds.
 
     Per language the sample is ``pieces`` documents picked by hash, ``chars / pieces``

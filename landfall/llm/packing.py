@@ -58,7 +58,7 @@ def pack(lengths: list[int], capacity: int = 2048, quadratic: float = 1 / 2048)
     return out
 
 
-def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1, group_tokens: int = 1 << 22) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1, group_tokens: int = 1 << 20) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text), end each with ``end_id`` and pack all tokens.
 
     Returns one row per piece: doc_id, start, length, doc_tokens, sequence_id,
