@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,8 @@ class _Words:
         return (ids, lengths) if self.keeps_space else (ids[~first], lengths - 1)
 
     def add(self, new: list[str]) -> None:
-        simple = [w for w in new if (w[:1] == " " or not self.keeps_space) and w.isprintable() and " " not in w[1:] and w.strip(" ")]
+        # Texts are split at spaces, so a word holds no space but the one it may start with.
+        simple = [w for w in new if w.isprintable() and (w[:1] == " " and w != " " if self.keeps_space else w)]
         met = set(simple)
         other = [w for w in new if w not in met]
         for words, coded in ((simple, self.joined), (other, None)):
@@ -82,7 +84,7 @@ class _Words:
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """The place of each word in the table of known words."""
-        new = list(dict.fromkeys(w for w in words if w not in self.number))
+        new = list(dict.fromkeys(filterfalse(self.number.__contains__, words)))
         if len(self.number) + len(new) > WORDS_KEPT:
             self.clear()
             new = list(dict.fromkeys(words))
@@ -123,7 +125,7 @@ class Encoder:
         pieces = pc.split_pattern(plain, " ")
         bounds = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
         coded = pieces.flatten().dictionary_encode()
-        code, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        code, words = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.keeps_space:
             # The first piece of a text has no space before it.
             heads = [words[c] for c in code[bounds[:-1]]]
