@@ -10,8 +10,8 @@ records vanish. With customers first and unique ids it equals an inner join; in
 general it loses orders that wait for a customer behind a later order, and it
 re-emits the latest order when a customer changes.
 
-Spark plan: the rows of one (key, landing time, side, file) are consecutive in
-arrival order and all of one side, so every row of such a segment sees the same
+Spark plan: the rows of one (key, landing time, side, file, block of lines) are consecutive
+in arrival order and all of one side, so every row of such a segment sees the same
 partner: the last record of the other side in earlier segments. A partial
 aggregation reduces each segment to its last record; a window over the segment
 summaries of a key carries the last customer and last order forward; the rows are
@@ -25,18 +25,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from landfall.operators.scan import LINE_BLOCK
 from landfall.operators.staging import materialized
 from landfall.records import AMOUNT_TYPE, TTL_SECONDS
 
 CUSTOMER_SIDE = 0
 ORDER_SIDE = 1
+# A file's lines come in blocks, so one key that fills a large file is still spread over tasks.
+SEGMENT = ["file_path", "block"]
 
 
 def arrivals(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Both feeds' good records tagged by side, with the join's segment columns.
 
     Columns: key, stamp, side, file_path, line_no, c (customer payload struct,
-    null for orders), o (order payload struct, null for customers).
+    null for orders), o (order payload struct, null for customers), block (of lines).
     """
     cust = customers.select(
         F.col("id").alias("key"),
@@ -63,7 +66,7 @@ def arrivals(customers: DataFrame, orders: DataFrame) -> DataFrame:
             F.col("line_no"),
         ).alias("o"),
     )
-    return cust.unionByName(ords)
+    return cust.unionByName(ords).withColumn("block", F.floor(F.col("line_no") / F.lit(LINE_BLOCK)))
 
 
 def segment_partners(
@@ -157,8 +160,8 @@ def latest_value_join(
     ``ttl_seconds=None`` turns expiry off.
     """
     arr = materialized(arrivals(customers, orders))
-    partners = segment_partners(arr, ["file_path"], "line_no")
-    out = _emitted(arr, partners, ["file_path"], ttl_seconds)
+    partners = segment_partners(arr, SEGMENT, "line_no")
+    out = _emitted(arr, partners, SEGMENT, ttl_seconds)
     return out.select(
         *_emitted_columns(out),
         F.when(F.col("side") == CUSTOMER_SIDE, F.lit("customer"))
@@ -173,8 +176,8 @@ def join_with_ttl_ordered(
     """Emitted rows with the arrival order of the triggering record kept as
     columns (side, file_path, line_no), for reports that sequence emissions."""
     arr = materialized(arrivals(customers, orders))
-    partners = segment_partners(arr, ["file_path"], "line_no")
-    out = _emitted(arr, partners, ["file_path"], ttl_seconds)
+    partners = segment_partners(arr, SEGMENT, "line_no")
+    out = _emitted(arr, partners, SEGMENT, ttl_seconds)
     return out.select(
         *_emitted_columns(out),
         F.when(F.col("side") == CUSTOMER_SIDE, F.lit("customer"))
@@ -189,16 +192,16 @@ def join_with_ttl_ordered(
 def join_on_order(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order with the latest earlier customer version of its key, no expiry."""
     arr = materialized(arrivals(customers, orders))
-    partners = segment_partners(arr, ["file_path"], "line_no")
-    out = _emitted(arr.filter(F.col("side") == ORDER_SIDE), partners, ["file_path"], None)
+    partners = segment_partners(arr, SEGMENT, "line_no")
+    out = _emitted(arr.filter(F.col("side") == ORDER_SIDE), partners, SEGMENT, None)
     return out.select(*_emitted_columns(out))
 
 
 def join_on_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each customer version with the latest earlier order of its key, no expiry."""
     arr = materialized(arrivals(customers, orders))
-    partners = segment_partners(arr, ["file_path"], "line_no")
-    out = _emitted(arr.filter(F.col("side") == CUSTOMER_SIDE), partners, ["file_path"], None)
+    partners = segment_partners(arr, SEGMENT, "line_no")
+    out = _emitted(arr.filter(F.col("side") == CUSTOMER_SIDE), partners, SEGMENT, None)
     return out.select(*_emitted_columns(out))
 
 
@@ -213,7 +216,7 @@ def order_emission_counts(
     segment see the same order) and attributed to that order's line.
     """
     arr = materialized(arrivals(customers, orders))
-    partners = segment_partners(arr, ["file_path"], "line_no")
+    partners = segment_partners(arr, SEGMENT, "line_no")
     stamp = F.col("stamp")
     by_customers = (
         partners.filter(
@@ -226,19 +229,16 @@ def order_emission_counts(
         .agg(F.sum("n").alias("_later"), F.min("stamp").alias("_first_later"))
     )
     order_segments = partners.filter(F.col("side") == ORDER_SIDE).select(
-        "key",
-        "stamp",
-        "file_path",
-        is_live(F.col("partner_stamp"), stamp, ttl_seconds).alias("_on_arrival"),
+        "key", "stamp", *SEGMENT, is_live(F.col("partner_stamp"), stamp, ttl_seconds).alias("_on_arrival")
+    )
+    lines = arr.filter(F.col("side") == ORDER_SIDE).select(
+        "key", "stamp", *SEGMENT, "line_no", "o.order_id", "o.amount"
+    )
+    counted = (
+        lines.join(order_segments, ["key", "stamp", *SEGMENT])
+        .join(by_customers, ["file_path", "line_no"], "left")
+        .withColumnsRenamed({"key": "customer_id", "stamp": "landed_at"})
     )
-    o = orders.alias("o")
-    with_arrival = o.join(
-        order_segments,
-        (F.col("o.customer_id") == order_segments["key"])
-        & (F.col("o.landed_at") == order_segments["stamp"])
-        & (F.col("o.file_path") == order_segments["file_path"]),
-    ).select("o.*", "_on_arrival")
-    counted = with_arrival.join(by_customers, ["file_path", "line_no"], "left")
     on_arrival = F.col("_on_arrival").cast("long")
     later = F.coalesce(F.col("_later"), F.lit(0)).cast("long")
     first = F.when(F.col("_on_arrival"), F.col("landed_at")).otherwise(F.col("_first_later"))
@@ -257,6 +257,57 @@ def order_emission_counts(
     )
 
 
+def expiry_tradeoff(customers: DataFrame, orders: DataFrame, hours: list[int]) -> DataFrame:
+    """What the join would emit, lose and remember if slots expired after each of ``hours``.
+
+    Works on segments, not rows. An order segment that meets a live customer emits all its
+    lines; otherwise only its last line can still be emitted, by a customer that comes next
+    and in time. A slot is held from its stamp until it is replaced or expires.
+    """
+    arr = materialized(arrivals(customers, orders))
+    order = Window.partitionBy("key").orderBy("stamp", "side", *SEGMENT)
+    following = F.lead(F.struct("side", "stamp")).over(order)
+    age = F.unix_micros("stamp") - F.unix_micros("partner_stamp")
+    wait = F.when(F.col("next.side") == CUSTOMER_SIDE, F.unix_micros("next.stamp") - F.unix_micros("stamp"))
+    lifetimes = F.explode(F.array(*map(F.lit, hours))).alias("expiry_hours")
+    limit = F.col("expiry_hours") * F.lit(3_600_000_000)
+    on_arrival = F.coalesce(F.col("age") < limit, F.lit(False))
+    later = F.coalesce(F.col("wait") < limit, F.lit(False)).cast("long")
+    is_order = F.col("side") == ORDER_SIDE
+    counts = (
+        segment_partners(arr, SEGMENT, "line_no")
+        .withColumn("next", following)
+        .select("side", "n", age.alias("age"), wait.alias("wait"), lifetimes)
+        .groupBy("expiry_hours")
+        .agg(
+            F.sum(F.when(on_arrival, F.col("n")).otherwise(0)).alias("emitted_rows"),
+            F.sum(F.when(is_order, F.when(on_arrival, F.col("n")).otherwise(later)).otherwise(0)).alias("orders_emitted"),
+            F.sum(F.when(is_order, F.col("n")).otherwise(0)).alias("_orders"),
+        )
+    )
+    replaced = F.lead("at").over(Window.partitionBy("key", "side").orderBy("at"))
+    held = (
+        arr.select("key", "side", F.unix_micros("stamp").alias("at")).distinct()
+        .select("at", replaced.alias("replaced"))
+        # Apart from the window, which would otherwise see each slot once per lifetime.
+        .select("at", "replaced", lifetimes)
+        .select("expiry_hours", F.inline(F.array(
+            F.struct(F.col("at"), F.lit(1).alias("change")),
+            F.struct(F.least("replaced", F.col("at") + limit).alias("at"), F.lit(-1).alias("change")),
+        )))
+    )
+    # One row per moment and lifetime is left before the running sum.
+    moments = held.groupBy("expiry_hours", "at").agg(F.sum("change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy("expiry_hours").orderBy("at"))
+    peaks = moments.select("expiry_hours", running.alias("slots")).groupBy("expiry_hours").agg(
+        F.max("slots").alias("peak_slots")
+    )
+    return counts.join(peaks, "expiry_hours").select(
+        "expiry_hours", "emitted_rows", "orders_emitted",
+        (F.col("_orders") - F.col("orders_emitted")).alias("orders_lost"), "peak_slots",
+    )
+
+
 def join_state_at_end(customers: DataFrame, orders: DataFrame, at: Column) -> DataFrame:
     """Per key: the customer and order slots after all input, and whether each is
     still live at ``at``.

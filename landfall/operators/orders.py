@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from landfall.functions.time import utc_day
+from landfall.operators.staging import as_table, materialized
 from landfall.records import TOTAL_TYPE
 
 ARRIVAL = ["landed_at", "file_path", "line_no"]
@@ -40,7 +41,7 @@ def duplicate_order_ids(orders: DataFrame) -> DataFrame:
 
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Good orders whose customer id has no good customer line anywhere."""
-    known = customers.select(F.col("id").alias("customer_id")).distinct()
+    known = as_table(customers.select(F.col("id").alias("customer_id")).distinct())
     return orders.join(known, "customer_id", "left_anti").select(
         "file_path", "line_no", "order_id", "customer_id", "amount", "landed_at"
     )
@@ -48,11 +49,11 @@ def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def enrich_inner(orders: DataFrame, latest: DataFrame) -> DataFrame:
     """Every good order line with the final version of its customer (inner join)."""
-    dim = latest.select(
+    dim = as_table(latest.select(
         F.col("id").alias("customer_id"),
         F.col("name").alias("customer_name"),
         "city",
-    )
+    ))
     return orders.join(dim, "customer_id").select(
         "order_id", "customer_id", "customer_name", "city", "amount", "file_path", "line_no"
     )
@@ -103,13 +104,18 @@ def top_customers(totals: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def _lines_per_customer(orders: DataFrame) -> DataFrame:
+    """Order lines per customer id, stored because reports read them twice."""
+    return materialized(orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines")))
+
+
 def hot_keys(orders: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` join keys with the most order lines, and their share of all lines.
 
-    The total is a scalar subquery, computed once by a global aggregate.
+    The total adds up the counts per key, so the orders are read once.
     """
-    total = orders.select(F.count(F.lit(1))).scalar()
-    counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    counts = _lines_per_customer(orders)
+    total = counts.select(F.sum("lines")).scalar()
     top = counts.orderBy(F.col("lines").desc(), F.col("customer_id").asc()).limit(k)
     w = Window.orderBy(F.col("lines").desc(), F.col("customer_id").asc())
     return top.select(
@@ -147,8 +153,8 @@ def heavy_customers(orders: DataFrame, share: float = 0.01) -> DataFrame:
     Counting per key is a partial aggregation, so it is exact and still cheap:
     every task reduces its rows to one count per key before the shuffle.
     """
-    total = orders.select(F.count(F.lit(1))).scalar()
-    counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    counts = _lines_per_customer(orders)
+    total = counts.select(F.sum("lines")).scalar()
     return counts.filter(F.col("lines") >= F.lit(share) * total).select(
         "customer_id", F.col("lines").cast("double").alias("lines_est")
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 
 from landfall.session import checkpoint_root
@@ -17,3 +20,15 @@ def materialized(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def as_table(df: DataFrame) -> DataFrame:
+    """``df`` stored as a Parquet table under the checkpoint folder and read back.
+
+    A join to an aggregate reuses the aggregate's partitioning, which keeps Spark from
+    splitting a hot key's partition. A stored table has no partitioning to reuse, and its
+    measured size lets Spark broadcast it where it is small.
+    """
+    path = os.path.join(checkpoint_root(df.sparkSession), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,8 +16,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.customers import latest_customers
 from landfall.operators.join import join_with_ttl_ordered
-from landfall.plans.common import tables, tagged_lines
+from landfall.operators.orders import latest_orders
+from landfall.operators.target import lost_rows
+from landfall.plans.common import good_customers, good_orders, tables, tagged_lines
 from landfall.records import CUSTOMER, ORDER, TARGET_COLUMNS, RecordType
 from landfall.session import checkpoint_root
 from landfall.sinks.tables import TargetTable
@@ -176,20 +179,35 @@ def stream_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from landfall.plans.common import good_customers, good_orders
-
     return join_with_ttl_ordered(good_customers(spark, tables_dir), good_orders(spark, tables_dir))
 
 
+def _appended(spark: SparkSession, tables_dir: str, profile: str) -> tuple[TargetTable, int]:
+    """The target with the join's rows appended, and the profile's rows per write."""
+    rows_per_write = int(_settings(spark, tables_dir, profile)["batch.size"])
+    target = TargetTable(spark, _work_dir(spark, "append"), tables(spark, tables_dir)["customer_order"])
+    target.publish(_joined(spark, tables_dir).select(*TARGET_COLUMNS), "append", 0, rows_per_write)
+    return target, rows_per_write
+
+
 def append_to_target(spark: SparkSession, tables_dir: str, profile: str = "uat") -> DataFrame:
     """Append the join's rows to the target after checking the connection settings.
 
     Fails naming the first unusable setting before anything is written.
     """
-    settings = _settings(spark, tables_dir, profile)
-    target = TargetTable(spark, _work_dir(spark, "append"), tables(spark, tables_dir)["customer_order"])
-    rows = _joined(spark, tables_dir).select(*TARGET_COLUMNS)
-    target.publish(rows, "append", 0, rows_per_write=int(settings["batch.size"]))
+    return _appended(spark, tables_dir, profile)[0].contents()
+
+
+def recover_lost_orders(spark: SparkSession, tables_dir: str, profile: str = "uat") -> DataFrame:
+    """Append to the target, then repair it: orders that the expiring join lost are added
+    with their customer's current values, once per order id."""
+    target, rows_per_write = _appended(spark, tables_dir, profile)
+    lost = lost_rows(
+        target.contents(),
+        latest_orders(good_orders(spark, tables_dir)),
+        latest_customers(good_customers(spark, tables_dir)),
+    )
+    target.publish(lost, "recovery", 0, rows_per_write)
     return target.contents()
 
 
