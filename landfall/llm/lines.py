@@ -1,8 +1,10 @@
 """Quality rules: simple counts of each text, and lines that recur across a host's documents.
 
 Lines are normalized (A-Z lowered, white space collapsed) and hashed. A line found in more
-documents of one host than allowed is boilerplate and is removed; a document that loses
-most of its words that way is rejected. Documents without such lines are never touched.
+than a given share of one host's documents is boilerplate and is removed; a document that
+loses most of its words that way is rejected. Documents without such lines are never touched.
+A share acts alike on small and large hosts; on a handful of documents it says nothing, so
+a line must also be found in more than a few.
 """
 
 from __future__ import annotations
@@ -87,15 +89,27 @@ def _repeated(values: np.ndarray, first: bool) -> np.ndarray:
     return out
 
 
-def judge(docs: DataFrame, max_docs: int = 200, min_kept: float = 0.5, min_words: int = 10,
-          max_repeat_percent: int = 20) -> DataFrame:
+def _common(rows: DataFrame, max_docs: int, max_percent: int) -> DataFrame:
+    """The common lines of each row of ``rows`` (row, source, lines): row, line, words."""
+    host = F.xxhash64(F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).alias("host")
+    found = rows.select("row", host, F.explode("lines").alias("x")).select(
+        "row", "host", F.xxhash64("host", "x.line").alias("key"), "x.line", "x.words")
+    # Few lines pass the first limit, and the hosts' sizes are a small table of their own.
+    hosts = stored(rows.groupBy(host).agg(F.count("*").alias("docs")), "host-sizes")
+    often = found.groupBy("key").agg(F.count("*").alias("n"), F.min("host").alias("host")).filter(F.col("n") > max_docs)
+    common = stored(often.join(hosts, "host").filter(100 * F.col("n") > max_percent * F.col("docs")).select("key"), "common-lines")
+    return found.join(common, "key").select("row", "line", "words")
+
+
+def judge(docs: DataFrame, max_docs: int = 5, min_kept: float = 0.5, min_words: int = 10,
+          max_repeat_percent: int = 20, max_percent: int = 5) -> DataFrame:
     """Counts and verdicts for every row of ``docs`` (doc_id, source, text).
 
     Returns doc_id, source, the counts, base_failed, lost_words (words in lines found in more
-    than ``max_docs`` documents of the source) and kept: not base_failed and at least
-    ``min_kept`` of the words left. A null or empty text has zero words and fails the base
-    rules. Documents of unknown source form one host. Null ids and repeated rows are judged
-    like any other row.
+    than ``max_percent`` percent of the source's documents, and in more than ``max_docs``) and
+    kept: not base_failed and at least ``min_kept`` of the words left. A null or empty text has
+    zero words and fails the base rules. Documents of unknown source form one host. Null ids
+    and repeated rows are judged like any other row.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +128,7 @@ def judge(docs: DataFrame, max_docs: int = 200, min_kept: float = 0.5, min_words
               + ", lines array<struct<line:long, words:long>>")
     base = stored(docs.select("doc_id", "source", "text").mapInArrow(run, schema)
                   .withColumn("row", F.monotonically_increasing_id()), "line-counts")
-    host = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    found = base.select("row", host.alias("host"), F.explode("lines").alias("x")).select(
-        "row", F.xxhash64("host", "x.line").alias("line"), "x.words")
-    common = stored(found.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") > max_docs).select("line"), "common-lines")
-    lost = found.join(common, "line").groupBy("row").agg(F.sum("words").alias("lost"))
+    lost = _common(base, max_docs, max_percent).groupBy("row").agg(F.sum("words").alias("lost"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (base.drop("lines").join(lost, "row", "left").drop("row")
             .withColumn("lost_words", F.coalesce("lost", F.lit(0))).drop("lost")

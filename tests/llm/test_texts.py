@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import language, lines, similar, substrings
 from landfall.llm.components import components
+from landfall.llm.storage import share_package
 
 
 def sentence(rng, n, letters="abcdefgh"):
@@ -105,6 +106,28 @@ def test_lines_common_on_a_host_count_against_its_documents(corpus):
     assert got[20] == (12, False) and got[21] == (0, True) and got[30] == got[31] == (12, False) and got[None] == (0, True)
 
 
+@pytest.mark.parametrize("times", [1, 4])
+def test_a_common_line_is_found_on_small_and_large_hosts(corpus, times):
+    rng = random.Random(6)
+    notice = "this made up notice stands below many pages of one host and says nothing new"
+    rare = "this made up remark stands below a few pages"
+    texts = []
+    for _ in range(times):
+        texts += [sentence(rng, 30) for _ in range(85)] + [sentence(rng, 12) + "\n" + notice for _ in range(12)]
+        texts += [sentence(rng, 5) + "\n" + rare for _ in range(3)]
+    got = {r["doc_id"]: (r["lost_words"], r["kept"]) for r in lines.judge(corpus(texts)).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == ((15, False) if notice in text else (0, True))
+
+
+def test_common_lines_decide_on_a_whole_table(spark, data_root):
+    docs = share_package(spark).read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    got = lines.judge(docs).filter("not base_failed")
+    n, clean, rejected = got.agg(F.count("*"), F.count_if(F.expr("lost_words = 0 and kept")), F.count_if(~F.col("kept"))).first()
+    assert 0 < rejected < n / 100
+    assert clean > 0.8 * n
+
+
 def test_held_out_languages_are_found(corpus):
     rng = random.Random(4)
     letters = {"xx": "abcde", "yy": "cdefgh", "zz": "áéíou"}  # made-up languages
