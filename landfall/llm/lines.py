@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from landfall.llm import words as W
 from landfall.llm.storage import stored
@@ -89,6 +90,26 @@ def _repeated(values: np.ndarray, first: bool) -> np.ndarray:
     return out
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    """The counts and distinct lines of every row of ``docs`` (doc_id, source, text)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for piece in W.slices(b, 2):
+                counts, lines = measures(piece.column(2))
+                bounds = np.searchsorted(lines["doc"], np.arange(piece.num_rows + 1)).astype(np.int32)
+                per_doc = pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(
+                    [pa.array(lines["line"].view(np.int64)), pa.array(lines["words"].astype(np.int64))], ["line", "words"]))
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column(0).cast(pa.int64()), piece.column(1).cast(pa.string()),
+                     *(pa.array(counts[c].astype(np.int64)) for c in COUNTS), per_doc], names)
+
+    names = ["doc_id", "source", *COUNTS, "lines"]
+    schema = ("doc_id long, source string, " + ", ".join(f"{c} long" for c in COUNTS)
+              + ", lines array<struct<line:long, words:long>>")
+    return docs.mapInArrow(run, schema)
+
+
 def _common(rows: DataFrame, max_docs: int, max_percent: int) -> DataFrame:
     """The common lines of each row of ``rows`` (row, source, lines): row, line, words."""
     host = F.xxhash64(F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).alias("host")
@@ -111,26 +132,37 @@ def judge(docs: DataFrame, max_docs: int = 5, min_kept: float = 0.5, min_words:
     zero words and fails the base rules. Documents of unknown source form one host. Null ids
     and repeated rows are judged like any other row.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for piece in W.slices(b, 2):
-                counts, lines = measures(piece.column(2))
-                bounds = np.searchsorted(lines["doc"], np.arange(piece.num_rows + 1)).astype(np.int32)
-                per_doc = pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(
-                    [pa.array(lines["line"].view(np.int64)), pa.array(lines["words"].astype(np.int64))], ["line", "words"]))
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column(0).cast(pa.int64()), piece.column(1).cast(pa.string()),
-                     *(pa.array(counts[c].astype(np.int64)) for c in COUNTS), per_doc], names)
-
-    names = ["doc_id", "source", *COUNTS, "lines"]
-    schema = ("doc_id long, source string, " + ", ".join(f"{c} long" for c in COUNTS)
-              + ", lines array<struct<line:long, words:long>>")
-    base = stored(docs.select("doc_id", "source", "text").mapInArrow(run, schema)
-                  .withColumn("row", F.monotonically_increasing_id()), "line-counts")
+    base = stored(_counted(docs.select("doc_id", "source", "text")).withColumn("row", F.monotonically_increasing_id()), "line-counts")
     lost = _common(base, max_docs, max_percent).groupBy("row").agg(F.sum("words").alias("lost"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (base.drop("lines").join(lost, "row", "left").drop("row")
             .withColumn("lost_words", F.coalesce("lost", F.lit(0))).drop("lost")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("lost_words") >= min_kept * F.col("n_words"))))
+
+
+@F.arrow_udf(StringType())
+def _without(texts: pa.Array, common: pa.Array) -> pa.Array:
+    """The texts without their lines whose hashes are in ``common``."""
+    out = texts.to_pylist()
+    for i, gone in enumerate(common.to_pylist()):
+        if gone:
+            each, gone = out[i].split("\n"), set(gone)
+            words = W.split(pa.array(each), lower=True)
+            keys = W.stretch_hashes(W.word_hashes(words), words.doc_start[:-1], words.doc_start[1:]).view(np.int64)
+            out[i] = "\n".join(t for t, k, n in zip(each, keys.tolist(), words.count) if not n or k not in gone)
+    return pa.array(out, pa.string())
+
+
+def without_common_lines(docs: DataFrame, max_docs: int = 5, max_percent: int = 5) -> DataFrame:
+    """``docs`` (with source and text) without the lines that ``judge`` counts as lost.
+
+    All rows and columns stay, rejected documents too. Other lines, blank ones among them,
+    keep every character; a text of common lines only becomes empty.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "line-texts")
+    found = stored(_counted(rows.select("row", "doc.source", "doc.text")).select(
+        F.col("doc_id").alias("row"), "source", "lines"), "text-lines")
+    common = _common(found, max_docs, max_percent).groupBy("row").agg(F.collect_list("line").alias("common"))
+    text = _without(F.col("doc")["text"], "common").alias("text")
+    return rows.join(common, "row", "left").select(*(text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

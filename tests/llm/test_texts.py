@@ -128,6 +128,20 @@ def test_common_lines_decide_on_a_whole_table(spark, data_root):
     assert clean > 0.8 * n
 
 
+def test_common_lines_are_taken_out_of_texts(corpus):
+    notice = "made up notice  of this host"
+    own = [f"own line {i}\n\n  second\tline {i} " for i in range(8)]
+    rows = [(i, f"{t}\n{notice}", "en", "a") for i, t in enumerate(own)]
+    rows += [(8, f"{notice.upper()}\r\nlast\n made up notice of this host", "en", "a"), (9, notice, None, "a"), (9, notice, None, "b"),
+             (None, None, None, "a"), (10, "", None, None), (11, "\n", None, "a")]
+    docs = corpus(rows).withColumn("row", F.lit("mine"))
+    got = lines.without_common_lines(docs)
+    assert got.columns == docs.columns
+    want = [*enumerate(own), (8, "last"), (9, ""), (9, notice), (None, None), (10, ""), (11, "\n")]
+    assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str) == sorted(want, key=str)
+    assert lines.without_common_lines(corpus([])).count() == 0
+
+
 def test_held_out_languages_are_found(corpus):
     rng = random.Random(4)
     letters = {"xx": "abcde", "yy": "cdefgh", "zz": "áéíou"}  # made-up languages
