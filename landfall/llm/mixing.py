@@ -168,16 +168,21 @@ def mix(docs: DataFrame, size, weights: tuple[float, ...] = (3, 1, 2), share: fl
 def mixed(docs: DataFrame, size, **settings) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: one row per document and pass.
 
+    Rows are sorted by the first slot that each document fills, so any stretch of them holds
+    the sources in nearly their final proportions.
+
     A document taken twice comes twice. Where a source's share ends within a document, only
     the words up to there remain, joined by single spaces. Documents without words are left out.
     """
     _, pieces = mix(docs, size, **settings)
     parts = pieces.groupBy("source_no", "start", "doc_id", "version", "size", "pass").agg(
-        F.min("from_word").alias("_from"), F.max("to_word").alias("_to")).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("size").alias("_size"), "_from", "_to")
+        F.min("from_word").alias("_from"), F.max("to_word").alias("_to"), F.min("slot").alias("_slot")).select(
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("size").alias("_size"), "_from", "_to",
+        "_slot", F.col("start").alias("_start"))
     once = docs.withColumn("_text_hash", F.hash("text")).dropDuplicates(["doc_id", "_text_hash"])
     words = F.regexp_extract_all("text", F.lit(f"({WORD})"))
     part = F.array_join(F.slice(words, F.col("_from").cast("int") + 1, (F.col("_to") - F.col("_from")).cast("int")), " ")
     whole = (F.col("_from") == 0) & (F.col("_to") == F.col("_size"))
-    return once.join(parts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_version"))).withColumn(
+    found = once.join(parts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_version")))
+    return found.orderBy("_slot", "_start").withColumn(
         "text", F.when(whole, F.col("text")).otherwise(part)).select(*docs.columns)

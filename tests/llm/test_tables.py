@@ -66,6 +66,18 @@ def test_mixed_documents_keep_their_columns(corpus):
     assert mixing.mixed(corpus([None, ""]), n_words()).count() == 0
 
 
+def test_mixed_documents_come_in_the_order_of_the_mix(corpus):
+    rng = random.Random(8)
+    docs = corpus([(i, " ".join("w" * rng.randint(1, 30)), "en", rng.choice("abc")) for i in range(200)])
+    _, pieces = mixing.mix(docs, n_words(), block=8)
+    first = {}
+    for p in pieces.collect():
+        key = p["doc_id"], p["pass"]
+        first[key] = min(first.get(key, (math.inf,)), (p["slot"], p["start"]))
+    got = [r["doc_id"] for r in mixing.mixed(docs, n_words(), block=8).collect()]
+    assert got == [doc for doc, _ in sorted(first, key=first.get)]
+
+
 @pytest.fixture
 def pages(spark):
     share_package(spark)
