@@ -15,6 +15,10 @@ from landfall.llm import language, mixing, packing, similar, substrings
 from landfall.llm.storage import share_package, stored
 from landfall.llm.words import WORD
 
+# Clean texts that were not learned from have up to 0.25 breaks per character, random letters 0.48 and more.
+MOST_BREAKS = 0.4
+SURE = 0.2
+
 
 def _measured(docs: DataFrame) -> DataFrame:
     """Brings n_chars in line with a changed text."""
@@ -22,15 +26,25 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents whose text has no language (no letters); fills in missing labels."""
+    """Drops documents whose text is in no known language; fills in missing labels and mends wrong ones.
+
+    A text without letters has no language, nor has one that breaks into more than ``MOST_BREAKS``
+    phrases per character even in the language that fits best. A label gives way to a prediction
+    with a score of ``SURE`` or more. Where a document's language has too short a sample to judge
+    by, the document stays as it is.
+    """
     share_package(spark)
-    model = language.learn(docs, F.lit(True))
-    found = language.identify(docs.withColumnsRenamed({"lang_pred": "_lang_pred", "score": "_score"}), model,
-                              tuple({"lang_pred": "_lang_pred", "score": "_score"}.get(c, c) for c in docs.columns))
-    kept = found.filter(F.col("lang_pred") != language.UNDETERMINED) if model else found.filter(F.col("text").rlike(r"\p{L}"))
-    label = F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNDETERMINED)))
-    return kept.withColumn("lang", label).drop("lang_pred", "score").withColumnsRenamed(
-        {"_lang_pred": "lang_pred", "_score": "score"}).select(*docs.columns)
+    model = language.learn(docs, F.lit(True), most_breaks=MOST_BREAKS, sure=SURE)
+    if not model:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    own = {c: f"_{c}" for c in ("lang_pred", "score", "breaks")}
+    found = language.identify(docs.withColumnsRenamed(own), model, tuple(own.get(c, c) for c in docs.columns))
+    known = model.well_known()
+    judged = F.col("lang_pred").isin(known) & (F.col("lang").isNull() | F.col("lang").isin(known))
+    long = F.char_length("text") >= language.SHORT
+    kept = found.filter((F.col("lang_pred") != language.UNDETERMINED) & ~(judged & (F.col("breaks") > MOST_BREAKS)))
+    label = F.when(F.col("lang").isNull() | (judged & long & (F.col("score") >= SURE)), F.col("lang_pred")).otherwise(F.col("lang"))
+    return kept.withColumn("lang", label).drop(*own).withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

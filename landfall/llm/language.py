@@ -19,6 +19,8 @@ from landfall.llm import words as W
 UNDETERMINED = "und"
 ALPHABET = 128  # codes: 0 for characters no sample holds, 1 for anything that is no letter
 BLOCK = 512
+SHORT = 50  # characters; the phrases of a shorter text say little about it
+FULL = 4_096  # characters of a sample that holds most short phrases of its language
 
 
 @cache
@@ -110,8 +112,16 @@ class Languages:
                 state[k, :n] = new
         return out + (state > 0)
 
-    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
-        """(language, score) of each text; the score is the runner-up's share of extra phrases."""
+    def well_known(self) -> list[str]:
+        """Languages whose samples are long enough to tell that a text is not in them."""
+        return [name for name, sample in self.samples if len(sample) >= FULL]
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float, float]]:
+        """(language, score, breaks) of each text.
+
+        The score is the runner-up's share of extra phrases. Breaks are the places per character
+        where one phrase ends and the next begins, 0 for texts of less than ``SHORT`` characters.
+        """
         coded = [self.code(t) for t in texts]
         codes = np.concatenate([c for c, _ in coded]) if coded else np.empty(0, dtype=np.uint8)
         sizes = np.array([len(c) for c, _ in coded], dtype=np.int64)
@@ -126,16 +136,32 @@ class Languages:
         ranked = np.sort(total, axis=0)
         second = ranked[1] if len(self.names) > 1 else 2 * ranked[0]
         score = (second - ranked[0]) / np.maximum(second, 1)
-        return [(self.names[k], float(s)) if letters.any() else (UNDETERMINED, 0.0)
-                for k, s, (_, letters) in zip(total.argmin(axis=0), score, coded)]
-
-
-def learn(docs: DataFrame, use: Column, chars: int = 16_384, pieces: int = 64) -> Languages | None:
+        breaks = np.where(sizes < SHORT, 0, (ranked[0] - blocks) / np.maximum(sizes, 1))
+        return [(self.names[k], float(s), float(b)) if letters.any() else (UNDETERMINED, 0.0, 0.0)
+                for k, s, b, (_, letters) in zip(total.argmin(axis=0), score, breaks, coded)]
+
+
+def _sound(samples: dict[str, list[str]], most_breaks: float, sure: float) -> dict[str, list[str]]:
+    """The samples without pieces that their language's other half speaks against."""
+    halves = [Languages({k: "\n".join(v[i::2]) for k, v in samples.items() if v[i::2]}) for i in (1, 0)]
+    known = set(halves[0].well_known()) & set(halves[1].well_known())
+    out = {}
+    for name, pieces in samples.items():
+        judged = [halves[i % 2].predict([p])[0] for i, p in enumerate(pieces)] if name in known else []
+        wrong = {i for i, (found, score, breaks) in enumerate(judged)
+                 if len(pieces[i]) >= SHORT and found in known and (breaks > most_breaks or found != name and score >= sure)}
+        out[name] = [p for i, p in enumerate(pieces) if i not in wrong] or pieces
+    return out
+
+
+def learn(docs: DataFrame, use: Column, chars: int = 16_384, pieces: int = 64,
+          most_breaks: float | None = None, sure: float = 1.0) -> Languages | None:
     """Automata from a bounded sample of the labelled rows of ``docs`` for which ``use`` holds.
 
     Per language the sample is ``pieces`` documents picked by hash, ``chars / pieces``
     characters from each; more labelled text changes which documents are picked, not
-    the size. None if no row has both a label and letters.
+    the size. None if no row has both a label and letters. With ``most_breaks``, pieces with more
+    breaks than that, or in another language with a score of ``sure``, are left out (see ``predict``).
     """
     size = max(1, chars // pieces)
     labelled = docs.filter(use & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
@@ -145,11 +171,13 @@ def learn(docs: DataFrame, use: Column, chars: int = 16_384, pieces: int = 64) -
     samples: dict[str, list[str]] = {}
     for r in picked.select("lang", "bucket", "x.piece").orderBy("lang", "bucket").collect():
         samples.setdefault(r["lang"], []).append(r["piece"])
+    if samples and most_breaks is not None:
+        samples = _sound(samples, most_breaks, sure)
     return Languages({k: "\n".join(v) for k, v in samples.items()}) if samples else None
 
 
 def identify(docs: DataFrame, languages: Languages | None, also: tuple[str, ...] = ()) -> DataFrame:
-    """``docs``' doc_id (and columns ``also``) with lang_pred and score.
+    """``docs``' doc_id (and columns ``also``) with lang_pred, score and breaks (see ``predict``).
 
     Only the text is looked at, all of it. A null text or one without letters is
     undetermined with score 0, as is any text when nothing was learned.
@@ -158,17 +186,18 @@ def identify(docs: DataFrame, languages: Languages | None, also: tuple[str, ...]
     chosen = docs.select(*dict.fromkeys(["doc_id", *also, "text"]))
     place = chosen.columns.index("text")
     kept = [i for i, c in enumerate(chosen.columns) if c != "text" or "text" in also]
-    names = [*(chosen.columns[i] for i in kept), "lang_pred", "score"]
+    names = [*(chosen.columns[i] for i in kept), "lang_pred", "score", "breaks"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for b in batches:
             for piece in W.slices(b, place):
                 texts = [t or "" for t in piece.column(place).to_pylist()]
-                found = model.predict(texts) if model else [(UNDETERMINED, 0.0)] * len(texts)
+                found = model.predict(texts) if model else [(UNDETERMINED, 0.0, 0.0)] * len(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [*(piece.column(i) for i in kept), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                    [*(piece.column(i) for i in kept), pa.array([f[0] for f in found], pa.string()),
+                     *(pa.array([f[i] for f in found], pa.float64()) for i in (1, 2))],
                     names)
 
-    schema = chosen.select(*names[:-2]).withColumns({"lang_pred": F.lit("x"), "score": F.lit(0.0)}).schema
+    schema = chosen.select(*names[:-3]).withColumns({"lang_pred": F.lit("x"), "score": F.lit(0.0), "breaks": F.lit(0.0)}).schema
     return chosen.mapInArrow(run, schema)

@@ -127,6 +127,21 @@ def test_nearest_vectors_equal_a_full_scan(spark):
     assert vectors.search(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_noise_is_dropped_and_wrong_labels_are_mended(spark, data_root):
+    docs = share_package(spark).read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang", "source")
+    rng = random.Random(9)
+    # Made up for the test: random letters, and a label that no document with this text has.
+    noise = [(-i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)), rng.choice(["en", None]), "a") for i in range(1, 21)]
+    long = docs.filter("lang = 'de' and length(text) > 2000").orderBy("doc_id").limit(5)
+    wrong = long.withColumns({"doc_id": F.col("doc_id") + 1_000_000, "lang": F.lit("en")})
+    both = docs.unionByName(spark.createDataFrame(noise, docs.schema)).unionByName(wrong)
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_languages(spark, both, "").select("doc_id", "lang").collect()}
+    clean = {r["doc_id"]: r["lang"] for r in docs.filter(F.col("text").rlike(r"\p{L}")).select("doc_id", "lang").collect()}
+    assert {i for i in got if i < 1_000_000} == set(clean)
+    assert all(got[i] == lang for i, lang in clean.items() if lang)
+    assert [lang for i, lang in got.items() if i >= 1_000_000] == ["de"] * 5
+
+
 def test_pipeline_on_odd_rows(spark, corpus):
     rng = random.Random(7)
     text = lambda n: " ".join("".join(rng.choices("etaoins", k=rng.randint(2, 7))) for _ in range(n))
