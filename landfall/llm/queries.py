@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import language, lines, mixing, packing, similar, substrings, token_counts, token_files, vectors, warc
+from landfall.llm import (
+    language, lines, mixing, packing, similar, substrings, token_counts, token_files, vectors, warc, whitening,
+)
 from landfall.llm.storage import share_package
 from landfall.llm.words import WORD
 
@@ -82,3 +84,9 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 4-word shingles have a Jaccard similarity of 0.85 or more."""
     return similar.similar_groups(_table(spark, tables_dir, "documents"), 4, 85).select("doc_id", "n_shingles", "component_id")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors projected on their four leading principal components, each of variance one."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")).withColumn(
+        "deviation", F.col("deviation").cast("long"))
