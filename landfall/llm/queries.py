@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import (
-    language, lines, mixing, packing, similar, substrings, token_counts, token_files, vectors, warc, whitening,
+    language, lines, mixing, packing, similar, substrings, suffixes, token_counts, token_files, vectors, warc, whitening,
 )
 from landfall.llm.storage import share_package
 from landfall.llm.words import WORD
@@ -90,3 +90,9 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All vectors projected on their four leading principal components, each of variance one."""
     return whitening.whiten(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")).withColumn(
         "deviation", F.col("deviation").cast("long"))
+
+
+def without_earlier_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents after removal of 100-byte strings that stand earlier in the corpus."""
+    left = suffixes.remove_copies(_table(spark, tables_dir, "documents").select("doc_id", "text"), 100)
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
