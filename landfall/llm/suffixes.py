@@ -31,6 +31,7 @@ from landfall.llm.storage import stored
 
 ANCHOR = 32
 BYTES_AT_ONCE = 1 << 20
+REMEMBERED = 1 << 20
 SORTED_AT_ONCE = 1 << 20  # below 2**21, so that three names fit into one 64-bit key
 NO_ID = -(1 << 63)  # a null id comes before all others
 STRETCHES = "a long, doc long, version int, at long, length int, t binary"
@@ -149,6 +150,8 @@ def earlier_copies(docs: DataFrame, size: int) -> DataFrame:
 
     def stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
+        # Stretches that this task has sent, by hash: a later copy of one travels without its text.
+        sent = np.full((3, REMEMBERED), NO_ID)
         for b in batches:
             doc_of, version_of = b.column(0).to_numpy(), b.column(2).to_numpy()
             offsets = W.buffers(b.column(1))[1]
@@ -158,10 +161,15 @@ def earlier_copies(docs: DataFrame, size: int) -> DataFrame:
                 start, length, anchor = start[kept], length[kept], anchor[kept].view(np.int64)
                 row = row[start]
                 doc, at = doc_of[row], start + low - offsets[row]
-                # Copies within the part travel without their text.
                 value = np.random.default_rng(4).integers(1, 1 << 63, 256, dtype=np.uint64)[data]
                 same = W.stretch_hashes(value, start, start + length + size - 1)
                 late, first = _later(same, doc, at)
+                slot = (same[first] & np.uint64(REMEMBERED - 1)).view(np.int64)
+                h, d, a = sent[:, slot]
+                late[first] = (h == same[first].view(np.int64)) & ((d < doc[first]) | (d == doc[first]) & (a < at[first]))
+                new = ~late[first]
+                first = first[new]
+                sent[:, slot[new]] = same[first].view(np.int64), doc[first], at[first]
                 late = np.flatnonzero(late)
                 rows = np.concatenate([first, late])
                 text = pa.concat_arrays([_picked(data, start[first], length[first] + size - 1), pa.nulls(len(late), pa.binary())])
