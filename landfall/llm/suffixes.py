@@ -7,7 +7,8 @@ them on many machines, those that can match have to meet in one task:
    hash. Equal windows name equal anchors. A fixed-size bitmap of anchors that occur twice leaves
    out nearly all windows without an equal.
 2. Neighbouring windows with the same anchor form a stretch. Stretches are exchanged by anchor,
-   and equal ones are kept as one string with many places.
+   and equal ones are kept as one string with many places. Where an anchor has different
+   stretches, their text travels with them.
 3. Each task sorts the suffixes of its stretches by the difference-cover method: it sorts the triples
    at two thirds of all places, recurses on their names until they are unique, and merges the
    remaining suffixes in. Neighbours that agree in ``size`` bytes are copies.
@@ -115,6 +116,12 @@ def _stretches(data: np.ndarray, end: np.ndarray, size: int) -> tuple[np.ndarray
     return at[first], np.diff(np.append(first, len(at))), grams[place[first]]
 
 
+def _hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A hash of each string ``data[start:start + length]``."""
+    value = np.random.default_rng(4).integers(1, 1 << 63, 256, dtype=np.uint64)[data]
+    return W.stretch_hashes(value, start, start + length)
+
+
 def _parts(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
     """Bytes of all texts in bounded parts: data, each window's end of text and row, the part's first byte.
 
@@ -142,14 +149,22 @@ def earlier_copies(docs: DataFrame, size: int) -> DataFrame:
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for data, end, _, _ in _parts(b.column(0), size):
-                found, n = np.unique(_stretches(data, end, size)[2], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.minimum(n, 2))], ["a", "n"])
+                start, length, anchor = _stretches(data, end, size)
+                same = _hashes(data, start, length + size - 1).view(np.int64)
+                order = np.lexsort((same, anchor))
+                anchor, same = anchor[order], same[order]
+                first = np.flatnonzero(np.append(True, np.diff(anchor) != 0)[:len(anchor)])
+                last = np.append(first[1:], len(anchor)) - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor[first].view(np.int64)), pa.array(last - first + 1), pa.array(same[first]), pa.array(same[last])], ["a", "n", "low", "high"])
 
-    again = docs.select("text").mapInArrow(anchor_rows, "a long, n long").groupBy("a").agg(F.sum("n").alias("n")).filter("n > 1")
-    shared = spark.sparkContext.broadcast(bitmap(again, "a"))
+    counted = docs.select("text").mapInArrow(anchor_rows, "a long, n long, low long, high long").groupBy("a").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    again = stored(counted.filter("n > 1").select("a", (F.col("low") != F.col("high")).alias("differs")), "repeated-anchors")
+    shared = spark.sparkContext.broadcast((bitmap(again, "a"), bitmap(again.filter("differs"), "a")))
 
     def stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+        repeated, differing = shared.value
         # Stretches that this task has sent, by hash: a later copy of one travels without its text.
         sent = np.full((3, REMEMBERED), NO_ID)
         for b in batches:
@@ -157,12 +172,11 @@ def earlier_copies(docs: DataFrame, size: int) -> DataFrame:
             offsets = W.buffers(b.column(1))[1]
             for data, end, row, low in _parts(b.column(1), size):
                 start, length, anchor = _stretches(data, end, size)
-                kept = holds(bits, anchor)
+                kept = holds(repeated, anchor)
                 start, length, anchor = start[kept], length[kept], anchor[kept].view(np.int64)
                 row = row[start]
                 doc, at = doc_of[row], start + low - offsets[row]
-                value = np.random.default_rng(4).integers(1, 1 << 63, 256, dtype=np.uint64)[data]
-                same = W.stretch_hashes(value, start, start + length + size - 1)
+                same = _hashes(data, start, length + size - 1)
                 late, first = _later(same, doc, at)
                 slot = (same[first] & np.uint64(REMEMBERED - 1)).view(np.int64)
                 h, d, a = sent[:, slot]
@@ -172,7 +186,9 @@ def earlier_copies(docs: DataFrame, size: int) -> DataFrame:
                 sent[:, slot[new]] = same[first].view(np.int64), doc[first], at[first]
                 late = np.flatnonzero(late)
                 rows = np.concatenate([first, late])
-                text = pa.concat_arrays([_picked(data, start[first], length[first] + size - 1), pa.nulls(len(late), pa.binary())])
+                # An anchor whose stretches are all equal needs no text to tell them apart.
+                needed = np.where(holds(differing, anchor[first].view(np.uint64)), length[first] + size - 1, 0)
+                text = pa.concat_arrays([_picked(data, start[first], needed), pa.nulls(len(late), pa.binary())])
                 spread = np.append(anchor[first], W.mix(at[late].astype(np.uint64)).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(spread), pa.array(doc[rows]), pa.array(version_of[row[rows]]), pa.array(at[rows]),
@@ -205,9 +221,14 @@ def earlier_copies(docs: DataFrame, size: int) -> DataFrame:
             first = np.sort(first[~travelled[first]])
             meets = np.append(np.diff(anchor[first]) == 0, False)
             first = first[meets | np.append(False, meets[:-1]) | split_now[first]]
+            texts = text.take(pa.array(first))
+            bare = pc.equal(texts, b"").to_numpy(zero_copy_only=False)
+            if bare.any():
+                whole = first[bare]
+                yield _found(table, whole, at[whole], length[whole], anchor[whole], np.zeros(len(whole), dtype=np.int64))
+                first, texts = first[~bare], texts.filter(pa.array(~bare))
             if not len(first):
                 return
-            texts = text.take(pa.array(first))
             sizes = length[first].astype(np.int64) + size  # with a byte that parts the texts
             begin = np.cumsum(sizes) - sizes
             joined = np.frombuffer(b"\0".join(texts.to_pylist()) + bytes(9), dtype=np.uint8)
