@@ -35,11 +35,13 @@ REPLAY_DROPS = 6
 RESTART_AT = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
 
-def _work_dir(spark: SparkSession, name: str) -> str:
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A folder for one run under the session's shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def _settings(spark: SparkSession, tables_dir: str, profile: str) -> dict:
+def job_settings(spark: SparkSession, tables_dir: str, profile: str) -> dict:
+    """The checked settings of a profile; an unusable one is an error."""
     checked = settings_src.check_job_settings(tables(spark, tables_dir)["job_settings"])
     return settings_src.require_settings(checked, profile)
 
@@ -51,7 +53,7 @@ class _Run:
         self, spark, tables_dir, name, *types: RecordType, join=True, must_cut=(), clock="landing"
     ):
         self.spark = spark
-        self.work = _work_dir(spark, name)
+        self.work = work_dir(spark, name)
         tagged = tagged_lines(spark, tables_dir, *types)
         cuts = landing_cuts(tagged, REPLAY_DROPS, list(must_cut))
         self.cuts = cuts
@@ -62,50 +64,23 @@ class _Run:
         )
         self.checkpoint = os.path.join(self.work, "checkpoint")
 
-    def run(self, drops, trigger=None, land_first=False):
-        """Land ``drops`` one by one, processing each; or all first when asked."""
-        if land_first:
+    def run(self, drops):
+        """Land ``drops`` one by one, processing each."""
+        q = start(self.job, self.replay.stream(), self.checkpoint)
+        try:
             for k in drops:
                 self.replay.land(k)
-        q = start(self.job, self.replay.stream(), self.checkpoint, trigger)
-        try:
-            if trigger and trigger.get("availableNow"):
-                # However long the backlog takes: stopping early would leave rows out.
-                q.awaitTermination()
-            else:
-                for k in drops:
-                    self.replay.land(k)
-                    q.processAllAvailable()
+                q.processAllAvailable()
         finally:
             q.stop()
         if q.exception() is not None:
             raise q.exception()
 
 
-def stream_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The continuous job over both feeds, landing by landing; returns the target."""
-    _settings(spark, tables_dir, "uat")
-    r = _Run(spark, tables_dir, "stream-customer-orders")
-    r.run(r.replay.drops)
-    return r.job.target.contents()
-
-
-def backfill_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same job as one bounded run over everything landed, ending by itself.
-
-    A second bounded run on the same checkpoint finds nothing new and adds no row.
-    """
-    _settings(spark, tables_dir, "uat")
-    r = _Run(spark, tables_dir, "backfill-customer-orders")
-    r.run(r.replay.drops, trigger={"availableNow": True}, land_first=True)
-    r.run([], trigger={"availableNow": True})
-    return r.job.target.contents()
-
-
 def restart_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop the job after the landings before the restart time, restart it from its
     checkpoint over the rest, then restart once more with nothing new."""
-    _settings(spark, tables_dir, "uat")
+    job_settings(spark, tables_dir, "uat")
     r = _Run(spark, tables_dir, "restart-customer-orders", must_cut=[RESTART_AT])
     first = [k for k in r.replay.drops if k <= r.cuts.index(RESTART_AT)]
     rest = [k for k in r.replay.drops if k not in first]
@@ -138,7 +113,7 @@ def wall_clock_ttl_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def windowed_line_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten-minute landing-window monitor run as a stream over the landings."""
-    work = _work_dir(spark, "window-monitor")
+    work = work_dir(spark, "window-monitor")
     tagged = tagged_lines(spark, tables_dir)
     replay = LandingReplay(spark, tagged, work, landing_cuts(tagged, REPLAY_DROPS))
     monitor = WindowMonitor(spark, os.path.join(work, "windows"))
@@ -184,8 +159,8 @@ def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _appended(spark: SparkSession, tables_dir: str, profile: str) -> tuple[TargetTable, int]:
     """The target with the join's rows appended, and the profile's rows per write."""
-    rows_per_write = int(_settings(spark, tables_dir, profile)["batch.size"])
-    target = TargetTable(spark, _work_dir(spark, "append"), tables(spark, tables_dir)["customer_order"])
+    rows_per_write = int(job_settings(spark, tables_dir, profile)["batch.size"])
+    target = TargetTable(spark, work_dir(spark, "append"), tables(spark, tables_dir)["customer_order"])
     target.publish(_joined(spark, tables_dir).select(*TARGET_COLUMNS), "append", 0, rows_per_write)
     return target, rows_per_write
 
@@ -214,8 +189,8 @@ def recover_lost_orders(spark: SparkSession, tables_dir: str, profile: str = "ua
 def replay_safe_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the join's rows in batches by landing day, each delivered twice; the
     ledger skips the second delivery, so the target equals one clean append."""
-    _settings(spark, tables_dir, "uat")
-    target = TargetTable(spark, _work_dir(spark, "publish"), tables(spark, tables_dir)["customer_order"])
+    job_settings(spark, tables_dir, "uat")
+    target = TargetTable(spark, work_dir(spark, "publish"), tables(spark, tables_dir)["customer_order"])
     rows = _joined(spark, tables_dir).withColumn(
         "_batch", F.date_from_unix_date(F.floor(F.unix_micros("emitted_at") / F.lit(86_400_000_000)).cast("int"))
     ).persist()

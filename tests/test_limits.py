@@ -14,7 +14,7 @@ from landfall.functions.text import split_fields
 from landfall.operators.records_any import convert
 from landfall.records import CUSTOMER, TARGET_COLUMNS, TARGET_SCHEMA
 from landfall.sinks.tables import TargetTable, write_batch
-from landfall.sources.folder import archive_files, folder_lines_stream
+from landfall.sources.folder import LandingFolder
 from landfall.streaming.pipeline import CustomerOrderJob, start
 
 
@@ -50,8 +50,16 @@ def test_late_files_are_read(spark, tmp_path):
     _land(folder, "new.csv", "1,Ann,Oslo")
     _land(folder, "old.csv", "2,Bob,Rome", days_old=30)
     job = CustomerOrderJob(spark, str(tmp_path / "out"), join=False)
-    start(job, folder_lines_stream(spark, folder, CUSTOMER), str(tmp_path / "cp"), {"availableNow": True}).awaitTermination()
+
+    def run():
+        start(job, LandingFolder(CUSTOMER, folder).lines(spark), str(tmp_path / "cp"), {"availableNow": True}).awaitTermination()
+
+    run()
     assert {r["id"] for r in job.customers().collect()} == {1, 2}
+    # Archive tools and some stores leave files without a modification time.
+    os.utime(_land(folder, "unpacked.csv", "3,Cy,Paris"), (0, 0))
+    run()
+    assert {r["id"] for r in job.customers().collect()} == {1, 2, 3}
 
 
 def test_files_are_archived_only_after_their_commit(spark, tmp_path):
@@ -64,8 +72,8 @@ def test_files_are_archived_only_after_their_commit(spark, tmp_path):
             raise RuntimeError("lost before the commit")
 
     def run(kind):
-        job = kind(spark, str(tmp_path / "out"), join=False, archive=lambda files, ms: archive_files(spark, files, (), ms))
-        stream = folder_lines_stream(spark, folder, CUSTOMER)
+        job = kind(spark, str(tmp_path / "out"), join=False, folders=[LandingFolder(CUSTOMER, folder)])
+        stream = LandingFolder(CUSTOMER, folder).lines(spark)
         start(job, stream, str(tmp_path / "cp"), {"availableNow": True}).awaitTermination()
         job.archive_committed()
         return job
