@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from landfall.operators.sizing import broadcast_if_small
 from landfall.operators.staging import materialized
 
 # Lines per block of one file within a key: bounds the rows one task sorts for
@@ -56,3 +57,22 @@ def sequence_within_key(
         .otherwise(F.col("_next_chunk"))
         .alias("next_prefix"),
     )
+
+
+def number_runs(df: DataFrame, key: str, chunk: str | None = None) -> DataFrame:
+    """Number the rows of each ``key`` 1, 2, ... as ``number``, without moving or sorting them.
+
+    Every task holds a key's rows in runs: the rows of one ``chunk`` stand one after the other in one task,
+    and a key's chunks follow each other by value. Without ``chunk``, the part that a task
+    holds of a key is its chunk. Counting the chunks is enough to know where each begins.
+    """
+    ids = df.withColumn("_id", F.monotonically_increasing_id())
+    part = chunk or "_task"
+    if chunk is None:
+        ids = ids.withColumn("_task", F.shiftright("_id", 33))  # Spark keeps the partition in the upper bits
+    placed = materialized(ids)
+    before = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = placed.groupBy(key, part).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        key, part, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return placed.join(broadcast_if_small(chunks), [key, part]).select(
+        *df.columns, (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("number"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from landfall.operators import orders as order_ops
 from landfall.operators import target as target_ops
 from landfall.plans.common import classified, good_customers, good_orders, tables
 from landfall.records import ORDER
-from landfall.sinks.tables import new_version
+from landfall.session import checkpoint_root
+from landfall.sinks.tables import TargetTable
 from landfall.sources import landings
 from landfall.sources import settings as settings_src
 
@@ -147,7 +150,9 @@ def target_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The target rewritten without exact duplicates, as stored."""
-    return new_version(target_ops.dedupe(_target(spark, tables_dir)))
+    target = TargetTable(spark, f"{checkpoint_root(spark)}/dedupe-{uuid.uuid4().hex}", _target(spark, tables_dir))
+    target.rewrite(target_ops.dedupe, "dedupe", 0)
+    return target.contents()
 
 
 def _emitted_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,8 +166,10 @@ def reconcile_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_target_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The target rewritten with the run merged in by order id, as stored."""
-    merged = target_ops.upsert_by_order(_target(spark, tables_dir), _emitted_ordered(spark, tables_dir))
-    return new_version(merged)
+    target = TargetTable(spark, f"{checkpoint_root(spark)}/upsert-{uuid.uuid4().hex}", _target(spark, tables_dir))
+    run = _emitted_ordered(spark, tables_dir)
+    target.rewrite(lambda rows: target_ops.upsert_by_order(rows, run), "upsert", 0)
+    return target.contents()
 
 
 def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:

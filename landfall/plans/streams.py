@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from landfall.operators.customers import latest_customers
 from landfall.operators.join import join_with_ttl_ordered
 from landfall.operators.orders import latest_orders
-from landfall.operators.target import lost_rows
+from landfall.operators.target import dedupe, lost_rows
 from landfall.plans.common import good_customers, good_orders, tables, tagged_lines
 from landfall.records import CUSTOMER, ORDER, TARGET_COLUMNS, RecordType
 from landfall.session import checkpoint_root
+from landfall.sinks.maintenance import maintain
 from landfall.sinks.tables import TargetTable
 from landfall.sources import settings as settings_src
 from landfall.sources.replay import LandingReplay, landing_cuts
@@ -157,12 +158,26 @@ def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_with_ttl_ordered(good_customers(spark, tables_dir), good_orders(spark, tables_dir))
 
 
-def _appended(spark: SparkSession, tables_dir: str, profile: str) -> tuple[TargetTable, int]:
-    """The target with the join's rows appended, and the profile's rows per write."""
-    rows_per_write = int(job_settings(spark, tables_dir, profile)["batch.size"])
-    target = TargetTable(spark, work_dir(spark, "append"), tables(spark, tables_dir)["customer_order"])
-    target.publish(_joined(spark, tables_dir).select(*TARGET_COLUMNS), "append", 0, rows_per_write)
-    return target, rows_per_write
+class _Publisher:
+    """The target of a profile, whose settings are checked before anything is written."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, profile: str, name: str):
+        settings = job_settings(spark, tables_dir, profile)
+        self.spark, self.tables_dir = spark, tables_dir
+        self.size, self.interval_ms = int(settings["batch.size"]), int(settings["batch.interval.ms"])
+        self.root = work_dir(spark, name)
+        self.target = TargetTable(spark, f"{self.root}/target", tables(spark, tables_dir)["customer_order"])
+
+    def append_joined(self) -> None:
+        self.target.publish(_joined(self.spark, self.tables_dir), "append", 0, self.size, self.interval_ms)
+
+    def lost_orders(self) -> DataFrame:
+        """Rows for the orders that the expiring join lost, with their customer's current values."""
+        return lost_rows(
+            self.target.contents(),
+            latest_orders(good_orders(self.spark, self.tables_dir)),
+            latest_customers(good_customers(self.spark, self.tables_dir)),
+        )
 
 
 def append_to_target(spark: SparkSession, tables_dir: str, profile: str = "uat") -> DataFrame:
@@ -170,20 +185,38 @@ def append_to_target(spark: SparkSession, tables_dir: str, profile: str = "uat")
 
     Fails naming the first unusable setting before anything is written.
     """
-    return _appended(spark, tables_dir, profile)[0].contents()
+    publisher = _Publisher(spark, tables_dir, profile, "append")
+    publisher.append_joined()
+    return publisher.target.contents()
+
+
+def target_write_batches(spark: SparkSession, tables_dir: str, profile: str = "uat") -> DataFrame:
+    """The writes that appended the join's rows, as found in the target: each full one was caused
+    by its size, the rest by the end of their interval."""
+    publisher = _Publisher(spark, tables_dir, profile, "writes")
+    publisher.append_joined()
+    full = F.col("rows") == publisher.size
+    return publisher.target.writes().withColumn("flushed_by", F.when(full, F.lit("size")).otherwise(F.lit("interval")))
 
 
 def recover_lost_orders(spark: SparkSession, tables_dir: str, profile: str = "uat") -> DataFrame:
     """Append to the target, then repair it: orders that the expiring join lost are added
     with their customer's current values, once per order id."""
-    target, rows_per_write = _appended(spark, tables_dir, profile)
-    lost = lost_rows(
-        target.contents(),
-        latest_orders(good_orders(spark, tables_dir)),
-        latest_customers(good_customers(spark, tables_dir)),
-    )
-    target.publish(lost, "recovery", 0, rows_per_write)
-    return target.contents()
+    publisher = _Publisher(spark, tables_dir, profile, "recovery")
+    publisher.append_joined()
+    publisher.target.publish(publisher.lost_orders(), "recovery", 0, publisher.size)
+    return publisher.target.contents()
+
+
+def maintain_target(spark: SparkSession, tables_dir: str, profile: str = "uat") -> DataFrame:
+    """Append the join's rows, add lost orders, then drop exact duplicates: the change log of these
+    three versions of the target."""
+    publisher = _Publisher(spark, tables_dir, profile, "maintain")
+    target, log = publisher.target, f"{publisher.root}/changes"
+    maintain(target, 1, log, append=lambda: _joined(spark, tables_dir))
+    maintain(target, 2, log, append=publisher.lost_orders)
+    maintain(target, 3, log, change=dedupe)
+    return spark.read.parquet(log).select("version", *TARGET_COLUMNS, "copies_before", "copies_after")
 
 
 def replay_safe_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
