@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from landfall.sources.folder import LandingFolder, landed_by
 from landfall.sources.landings import discover_input_files
@@ -46,3 +48,28 @@ def landing_report(job: CustomerOrderJob, file_drops: DataFrame) -> DataFrame:
     amounts = [F.when(read, F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in counted.columns[1:]]
     return discover_input_files(file_drops).join(counted, "file_path", "left").join(archived, "file_path", "left").select(
         "drop_id", "feed", "file_path", "landed_at", "status", (read & F.coalesce("archived", F.lit(False))).alias("archived"), *amounts)
+
+
+def plan_batches(lines: DataFrame, max_lines: int) -> list[datetime]:
+    """First landing times of backfill batches of at most ``max_lines`` of ``lines``, in order.
+
+    A landing time is never split; one with more lines is a batch of its own. The driver reads one
+    count per landing time.
+    """
+    starts, held = [], 0
+    for r in lines.groupBy("landed_at").count().orderBy("landed_at").toLocalIterator():
+        if not starts or held + r["count"] > max_lines:
+            starts.append(r["landed_at"])
+            held = 0
+        held += r["count"]
+    return starts
+
+
+def batch_log(job: CustomerOrderJob) -> DataFrame:
+    """What each micro-batch read, counted and wrote. Batches without lines are left out."""
+    totals = {"lines": "lines", "headers": "rows_skipped_header", "rejected": "rows_skipped_parse", "ok": "rows_parsed_ok", "rows_written": "rows_written"}
+    batches = job.files().groupBy("batch_id").agg(
+        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"),
+        *[F.sum(column).alias(name) for name, column in totals.items()])
+    number = F.row_number().over(Window.orderBy("batch_id"))  # one row per batch
+    return batches.select(number.alias("batch_no"), "first_landed_at", "last_landed_at", *totals)
