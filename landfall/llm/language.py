@@ -7,6 +7,7 @@ the longest phrases that occur there; it is in the language that needs the fewes
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache, lru_cache
 
 import numpy as np
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from landfall.llm import words as W
 
 UNDETERMINED = "und"
-ALPHABET = 128  # codes: 0 for characters no sample holds, 1 for anything that is no letter
 BLOCK = 512
 SHORT = 50  # characters; the phrases of a shorter text say little about it
 FULL = 4_096  # characters of a sample that holds most short phrases of its language
@@ -29,8 +29,31 @@ def _letters() -> np.ndarray:
     return np.array([not chr(c).isalpha() for c in range(0x110000)], dtype=np.uint8)
 
 
-def suffix_automaton(codes: np.ndarray) -> np.ndarray:
-    """Transition table (states x ALPHABET, 0 for none) accepting every substring of ``codes``."""
+@dataclass
+class Automaton:
+    """Transitions of a suffix automaton: each state's first arc by itself, all arcs by sorted key.
+
+    Codes of characters: 0 if no sample holds them, 1 for anything that is no letter, then one for each letter.
+    """
+
+    symbol: np.ndarray
+    target: np.ndarray
+    branches: np.ndarray
+    keys: np.ndarray
+    targets: np.ndarray
+
+    def next(self, state: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """The states that follow by ``code``; 0 where there is none."""
+        new = np.where(self.symbol[state] == code, self.target[state], 0)
+        open_ = np.flatnonzero((new == 0) & self.branches[state])
+        key = state[open_] << 32 | code[open_]
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        new[open_] = np.where(self.keys[at] == key, self.targets[at], 0)
+        return new
+
+
+def suffix_automaton(codes: np.ndarray) -> Automaton:
+    """An automaton that accepts every substring of ``codes``."""
     step, link, longest = [{}], [-1], [0]
     end = 0
     for c in codes.tolist():
@@ -56,10 +79,11 @@ def suffix_automaton(codes: np.ndarray) -> np.ndarray:
                 at = link[at]
             other = copy
         link[new] = other
-    table = np.zeros((len(step), ALPHABET), dtype=np.int32)
-    for state, arcs in enumerate(step):
-        table[state, list(arcs)] = list(arcs.values())
-    return table
+    arcs = sorted((state << 32 | c, to) for state, by in enumerate(step) for c, to in by.items())
+    keys, targets = (np.array(x, dtype=np.int64) for x in zip(*arcs)) if arcs else (np.full(1, -1), np.zeros(1, dtype=np.int64))
+    first = [next(iter(by.items()), (-1, 0)) for by in step]
+    symbol, target = (np.array(x, dtype=np.int64) for x in zip(*first))
+    return Automaton(symbol, target, np.array([len(by) > 1 for by in step]), keys, targets)
 
 
 @lru_cache(maxsize=1)
@@ -79,15 +103,14 @@ class Languages:
     def __init__(self, samples: dict[str, str]):
         self.samples = tuple(sorted(samples.items()))
         self.names = sorted(samples)
-        letters, counts = np.unique([c for t in samples.values() for c in t.lower() if c.isalpha()], return_counts=True)
-        self.letters = sorted(letters[np.argsort(-counts, kind="stable")][:ALPHABET - 2].tolist())
+        self.letters = sorted({c for t in samples.values() for c in t.lower() if c.isalpha()})
         self._codes: np.ndarray | None = None
-        self.tables = [suffix_automaton(self.code(samples[n])[0]).ravel() for n in self.names]
+        self.tables = [suffix_automaton(self.code(samples[n])[0]) for n in self.names]
 
     def code(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Codes of a text with runs of non-letters as one, and which characters are letters."""
         if self._codes is None:
-            self._codes = _letters().copy()
+            self._codes = _letters().astype(np.int32)
             for i, c in enumerate(self.letters):
                 self._codes[[ord(c), *(ord(u) for u in (c.upper(),) if len(u) == 1)]] = i + 2
         codes = self._codes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")]
@@ -103,10 +126,10 @@ class Languages:
         for i, n in enumerate(alive):
             c = codes[starts[:n] + i].astype(np.int64)
             for k, table in enumerate(self.tables):
-                new = table[state[k, :n] * ALPHABET + c]
+                new = table.next(state[k, :n], c)
                 stuck = np.flatnonzero(new == 0)
                 out[k, stuck] += state[k, stuck] > 0
-                new[stuck] = table[c[stuck]]
+                new[stuck] = table.next(np.zeros(len(stuck), dtype=np.int64), c[stuck])
                 # A character that the sample lacks is a phrase by itself.
                 out[k, stuck] += new[stuck] == 0
                 state[k, :n] = new
@@ -123,7 +146,7 @@ class Languages:
         where one phrase ends and the next begins, 0 for texts of less than ``SHORT`` characters.
         """
         coded = [self.code(t) for t in texts]
-        codes = np.concatenate([c for c, _ in coded]) if coded else np.empty(0, dtype=np.uint8)
+        codes = np.concatenate([c for c, _ in coded]) if coded else np.empty(0, dtype=np.int32)
         sizes = np.array([len(c) for c, _ in coded], dtype=np.int64)
         blocks = -(-sizes // BLOCK)
         doc = np.repeat(np.arange(len(texts)), blocks)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from landfall.llm.columns import beside
 from landfall.llm.storage import stored
 from landfall.llm.words import WORD
 
@@ -53,7 +54,8 @@ def schedule(spark: SparkSession, slots: list[int]) -> DataFrame:
     first, so that chunks can number their slots independently.
     """
     total = sum(slots)
-    bounds = np.array([int(x * 2**64 // total) for x in np.cumsum(slots, dtype=object)[:-1]], dtype=np.uint64)
+    # Where the last sources need no slots, their bounds lie at the very end.
+    bounds = np.array([min(int(x * 2**64 // total), 2**64 - 1) for x in np.cumsum(slots, dtype=object)[:-1]], dtype=np.uint64)
     need = np.array(slots, dtype=np.int64)
 
     def sources_of(chunk: int) -> np.ndarray:
@@ -174,6 +176,10 @@ def mixed(docs: DataFrame, size, **settings) -> DataFrame:
     A document taken twice comes twice. Where a source's share ends within a document, only
     the words up to there remain, joined by single spaces. Documents without words are left out.
     """
+    return beside(docs, ("doc_id", "text", "source"), lambda own: _mixed(own, size, **settings))
+
+
+def _mixed(docs: DataFrame, size, **settings) -> DataFrame:
     _, pieces = mix(docs, size, **settings)
     parts = pieces.groupBy("source_no", "start", "doc_id", "version", "size", "pass").agg(
         F.min("from_word").alias("_from"), F.max("to_word").alias("_to"), F.min("slot").alias("_slot")).select(

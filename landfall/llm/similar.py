@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import words as W
 from landfall.llm.bitmaps import bitmap, holds
+from landfall.llm.columns import beside
 from landfall.llm.components import components
 from landfall.llm.storage import stored
 
@@ -179,6 +180,10 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     Documents without words are no duplicates of each other and stay. Rows equal in id and
     text count as one; rows without id stay unless their group has an id.
     """
+    return beside(docs, ("doc_id", "text"), lambda own: _one_of_each(own, size, percent))
+
+
+def _one_of_each(docs: DataFrame, size: int, percent: int) -> DataFrame:
     groups = similar_groups(docs, size, percent)
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version")
     alone = F.when((F.col("n_shingles") == 0) | F.col("component_id").isNull(), F.struct("doc_id", "version"))

@@ -25,7 +25,7 @@ RUN = r"[\s\x0b\x{85}\p{Z}] ([\s\x0b\x{85}\p{Z}]|$)"
 
 
 class _Words:
-    """Ids of the words met so far, as one long array; starts anew when it is full."""
+    """Ids of the words met so far, as one long array; when it is full, words met once are forgotten."""
 
     def __init__(self, definition: str, keeps_space: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,12 +42,25 @@ class _Words:
             self.opens[[i for t, i in vocabulary.items() if t.startswith("\u0120")]] = True
         else:
             self.opens[self.whole([MARK])[0]] = True
-        self.clear()
-
-    def clear(self) -> None:
         self.number: dict[str, int] = {}
         self.ids = np.empty(1 << 20, dtype=np.uint32)
         self.start = np.zeros(WORDS_KEPT + 2, dtype=np.int64)
+        self.uses = np.zeros(len(self.start), dtype=np.int64)
+
+    def forget(self) -> None:
+        """Keep words used more than once since the last time, at most half as many as there is room for."""
+        uses = self.uses[:len(self.number)]
+        kept = np.flatnonzero(uses > 1)
+        kept = np.sort(kept[np.argsort(-uses[kept], kind="stable")[:WORDS_KEPT // 2]])
+        words = list(self.number)
+        self.number = {words[i]: n for n, i in enumerate(kept.tolist())}
+        first, size = self.start[kept], self.start[kept + 1] - self.start[kept]
+        ends = np.cumsum(size)
+        total = int(ends[-1]) if len(ends) else 0
+        self.ids[:total] = self.ids[np.repeat(first - ends + size, size) + np.arange(total)]
+        self.start[1:len(kept) + 1] = ends
+        self.uses[:] = 0
+        self.uses[:len(kept)] = 1
 
     def whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -86,13 +99,16 @@ class _Words:
         """The place of each word in the table of known words."""
         new = list(dict.fromkeys(filterfalse(self.number.__contains__, words)))
         if len(self.number) + len(new) > WORDS_KEPT:
-            self.clear()
-            new = list(dict.fromkeys(words))
-            if len(new) + 1 > len(self.start):
-                self.start = np.zeros(len(new) + 1, dtype=np.int64)
+            self.forget()
+            new = list(dict.fromkeys(filterfalse(self.number.__contains__, words)))
+            more = len(self.number) + len(new) + 1 - len(self.start)
+            if more > 0:
+                self.start, self.uses = np.pad(self.start, (0, more)), np.pad(self.uses, (0, more))
         if new:
             self.add(new)
-        return np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
+        found = np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
+        self.uses[found] += 1
+        return found
 
 
 # Python workers are reused, so the words met in one task serve the next.

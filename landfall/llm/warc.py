@@ -27,6 +27,8 @@ RECORD_NAMES = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the URL name
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILES = "part long, path string, records long, bytes long"
 
+PIECE = 1 << 14  # bytes given to the decompressor at once; what it leaves of them is read again
+
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str = DATE) -> bytes:
     """One WARC/1.1 record as a gzip member; a revisit keeps headers only."""
@@ -48,10 +50,17 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of every record of an archive's bytes."""
-    while data:
-        inflate = zlib.decompressobj(wbits=31)
-        text = inflate.decompress(data) + inflate.flush()
-        data = inflate.unused_data
+    at = 0
+    while at < len(data):
+        inflate, parts = zlib.decompressobj(wbits=31), []
+        while not inflate.eof:
+            piece = data[at:at + PIECE]
+            if not piece:
+                raise ValueError("the archive ends within a record")
+            parts.append(inflate.decompress(piece))
+            at += len(piece)
+        at -= len(inflate.unused_data)
+        text = b"".join(parts)
         head, _, rest = text.partition(b"\r\n\r\n")
         version, *lines = head.decode().split("\r\n")
         headers = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in lines)

@@ -155,6 +155,18 @@ def test_held_out_languages_are_found(corpus):
     assert all(0 <= s <= 1 for _, s in got.values())
 
 
+def test_every_letter_of_a_large_alphabet_counts():
+    # Made up: two languages of 1,500 letters each, with the same letters in another order.
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 1500)]
+    rng = random.Random(6)
+    texts = {}
+    for name in ("one", "two"):
+        words = ["".join(rng.sample(letters, 3)) for _ in range(800)]
+        texts[name] = lambda words=words: " ".join(rng.choices(words, k=400))
+    known = language.Languages({name: text() * 3 for name, text in texts.items()})
+    assert [known.predict([text()])[0][0] for text in texts.values() for _ in range(5)] == ["one"] * 5 + ["two"] * 5
+
+
 def test_nothing_learned_leaves_texts_undetermined(corpus):
     docs = corpus([(1, "text", None, None)])
     assert language.identify(docs, language.learn(docs, F.lit(True))).first()["lang_pred"] == "und"

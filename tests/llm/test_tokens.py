@@ -2,13 +2,14 @@
 
 import json
 import os
+import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from landfall.llm import packing, rans, token_counts, token_files
+from landfall.llm import packing, rans, token_counts, token_files, tokens
 from landfall.llm.storage import new_folder, read_range
 from landfall.llm.tokens import Encoder
 
@@ -32,6 +33,18 @@ def test_ids_equal_those_of_whole_texts(name):
     assert [a.tolist() for a in np.split(ids, ends[:-1])] == want
 
 
+def test_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 40)
+    monkeypatch.setattr(tokens, "_OPEN", {})
+    encoder, plain = Encoder(os.path.join(FOLDER, "byte_bpe_50k.json")), tokenizer("byte_bpe_50k.json")
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(300)]
+    for size in (5, 20, 30, 5, 100, 10, 10, 10):
+        text = " ".join(rng.choices(words[:12], k=size) + rng.choices(words, k=size))
+        ids, _ = encoder.encode(pa.array([text]), 7)
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids + [7]
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 1025, 70_000])
 def test_coded_ids_come_back(n):
     ids = np.minimum(np.random.default_rng(n).zipf(1.3, n), 50_000).astype(np.uint32)

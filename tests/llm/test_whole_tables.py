@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -32,6 +33,8 @@ def test_schedule_numbers_each_sources_slots(spark):
     rows = mixing.schedule(spark, slots).toPandas().sort_values("slot")
     for i, n in enumerate(slots):
         assert sorted(rows[rows.source_no == i].nth) == list(range(n))
+    ends_empty = mixing.schedule(spark, [5, 3, 0]).toPandas()
+    assert sorted(zip(ends_empty.source_no, ends_empty.nth)) == [(0, n) for n in range(5)] + [(1, n) for n in range(3)]
     half = rows.iloc[:len(rows) // 2].source_no.value_counts()
     assert abs(half[0] - 35_000) < 10 and abs(half[3] - 17_500) < 10
 
@@ -95,6 +98,21 @@ def test_archives_come_back(pages):
     assert warc.archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_records_of_a_long_archive_are_read_in_one_pass():
+    # Made up: 64 times the records take about 64 times as long, not 4,096 times.
+    payload = bytes(np.random.default_rng(1).integers(0, 256, 3000, dtype=np.uint8))
+    one = b"".join(warc.record(i, "http://a/", payload, None) for i in range(100))
+
+    def seconds(data):
+        started = time.perf_counter()
+        assert all(block == payload for _, block in warc.records(data))
+        return time.perf_counter() - started
+
+    assert seconds(64 * one) < 64 * 5 * max(seconds(one), 0.005)
+    with pytest.raises(ValueError, match="ends within a record"):
+        list(warc.records(one[:-5]))
+
+
 def test_short_payloads_are_never_revisits_and_files_roll(pages):
     folder = new_folder(pages.sparkSession, "archives")
     manifest = warc.write_archives(pages, folder, revisit_bytes=5, file_bytes=1).collect()
@@ -149,12 +167,13 @@ def test_pipeline_on_odd_rows(spark, corpus):
     passage = text(60)
     rows = clean + [(100, None, "en", "a"), (101, "12 34", "en", None), (102, clean[3][1] + " more", None, "a"), clean[4],
                     (103, passage + " " + text(30), "en", "b"), (104, text(30) + "\n" + passage, "en", "b"), (None, text(30), None, None)]
-    docs = corpus(rows).withColumns({"n_chars": F.char_length("text").cast("long"), "score": F.lit("extra"), "k": F.lit(0)})
+    docs = corpus(rows).withColumns({"n_chars": F.char_length("text").cast("long"), "Score": F.lit("extra"), "k": F.lit(0), "_id": F.lit(1), "n_words": F.lit("mine"), "factors": F.col("doc_id")})
     seen = []
     for name, stage in corpus_pipeline.STAGES:
         out = stage(spark, docs, "").cache()
         if name != "packing":
             assert out.columns == docs.columns
+            assert all(r["n_words"] == "mine" and r["factors"] == r["doc_id"] and r["_id"] == 1 for r in out.collect())
         seen.append({r["doc_id"] for r in out.select("doc_id").collect()})
         empty = stage(spark, docs.limit(0), "")
         assert empty.count() == 0
