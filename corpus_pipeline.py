@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import language, mixing, packing, similar, substrings
+from landfall.llm.columns import beside
 from landfall.llm.storage import share_package, stored
 from landfall.llm.words import WORD
 
@@ -34,17 +35,20 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     by, the document stays as it is.
     """
     share_package(spark)
+    return beside(docs, ("doc_id", "text", "lang"), _known)
+
+
+def _known(docs: DataFrame) -> DataFrame:
     model = language.learn(docs, F.lit(True), most_breaks=MOST_BREAKS, sure=SURE)
     if not model:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    own = {c: f"_{c}" for c in ("lang_pred", "score", "breaks")}
-    found = language.identify(docs.withColumnsRenamed(own), model, tuple(own.get(c, c) for c in docs.columns))
+    found = language.identify(docs, model, tuple(docs.columns))
     known = model.well_known()
     judged = F.col("lang_pred").isin(known) & (F.col("lang").isNull() | F.col("lang").isin(known))
     long = F.char_length("text") >= language.SHORT
     kept = found.filter((F.col("lang_pred") != language.UNDETERMINED) & ~(judged & (F.col("breaks") > MOST_BREAKS)))
     label = F.when(F.col("lang").isNull() | (judged & long & (F.col("score") >= SURE)), F.col("lang_pred")).otherwise(F.col("lang"))
-    return kept.withColumn("lang", label).drop(*own).withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)
+    return kept.withColumn("lang", label)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -56,9 +60,10 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages of 50 or more words that occur elsewhere; drops documents left without words."""
     share_package(spark)
-    cut = substrings.remove_repeats(docs, 50)
-    left = cut.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return _measured(left.select(*docs.columns))
+    def cut(own: DataFrame) -> DataFrame:
+        return substrings.remove_repeats(own, 50).filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+
+    return _measured(beside(docs, ("doc_id", "text"), cut))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
