@@ -39,16 +39,16 @@ def late_files(file_drops: DataFrame, lag_seconds: int = 3600) -> DataFrame:
 
 
 def feed_gaps(read_landings: DataFrame) -> DataFrame:
-    """Seconds between consecutive read landings of each feed."""
-    w = Window.partitionBy("feed").orderBy("landed_at", "file_path")
-    prev = F.lag("landed_at").over(w)
-    return (
-        read_landings.select("feed", "file_path", "landed_at", prev.alias("_prev"))
-        .filter(F.col("_prev").isNotNull())
-        .select(
-            "feed",
-            "file_path",
-            "landed_at",
-            whole_seconds_between(F.col("_prev"), F.col("landed_at")).alias("gap_seconds"),
-        )
-    )
+    """Seconds between consecutive read landings of each feed.
+
+    Landings are put in order day by day. The first of a day follows the last of the latest day before
+    it, for which one row per feed and day is enough.
+    """
+    day = F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000))
+    landings = read_landings.select("feed", "file_path", "landed_at", day.alias("_day"))
+    days = landings.groupBy("feed", "_day").agg(F.max("landed_at").alias("_last"))
+    days = days.select("feed", "_day", F.lag("_last").over(Window.partitionBy("feed").orderBy("_day")).alias("_before"))
+    within = F.lag("landed_at").over(Window.partitionBy("feed", "_day").orderBy("landed_at", "file_path"))
+    prev = F.coalesce("_prev", "_before")
+    return landings.withColumn("_prev", within).join(days, ["feed", "_day"]).filter(prev.isNotNull()).select(
+        "feed", "file_path", "landed_at", whole_seconds_between(prev, F.col("landed_at")).alias("gap_seconds"))

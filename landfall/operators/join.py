@@ -296,10 +296,13 @@ def expiry_tradeoff(customers: DataFrame, orders: DataFrame, hours: list[int]) -
             F.struct(F.least("replaced", F.col("at") + limit).alias("at"), F.lit(-1).alias("change")),
         )))
     )
-    # One row per moment and lifetime is left before the running sum.
-    moments = held.groupBy("expiry_hours", "at").agg(F.sum("change").alias("change"))
-    running = F.sum("change").over(Window.partitionBy("expiry_hours").orderBy("at"))
-    peaks = moments.select("expiry_hours", running.alias("slots")).groupBy("expiry_hours").agg(
+    # Slots are summed up day by day, on top of what the days before have left.
+    moments = held.groupBy("expiry_hours", F.expr("at div 86400000000").alias("day"), "at").agg(F.sum("change").alias("change"))
+    earlier = Window.partitionBy("expiry_hours").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    running = F.sum("change").over(Window.partitionBy("expiry_hours", "day").orderBy("at"))
+    by_day = moments.withColumn("slots", running).groupBy("expiry_hours", "day").agg(F.sum("change").alias("change"), F.max("slots").alias("slots"))
+    left = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    peaks = by_day.select("expiry_hours", (F.col("slots") + left).alias("slots")).groupBy("expiry_hours").agg(
         F.max("slots").alias("peak_slots")
     )
     return counts.join(peaks, "expiry_hours").select(
