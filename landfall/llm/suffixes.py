@@ -19,6 +19,7 @@ them on many machines, those that can match have to meet in one task:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,12 @@ from landfall.llm.bitmaps import bitmap, holds
 from landfall.llm.storage import stored
 
 ANCHOR = 32
-BYTES_AT_ONCE = 1 << 20
-REMEMBERED = 1 << 20
-SORTED_AT_ONCE = 1 << 20  # below 2**21, so that three names fit into one 64-bit key
+BYTES_AT_ONCE = 1 << 19
+REMEMBERED = 1 << 19
+SORTED_AT_ONCE = 1 << 19  # below 2**21, so that three names fit into one 64-bit key
+BASE = 0x9E3779B97F4A7C15
+BYTE_VALUES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
+PLACE = np.uint64((1 << 21) - 1)  # room for every place in a part
 NO_ID = -(1 << 63)  # a null id comes before all others
 STRETCHES = "a long, doc long, version int, at long, length int, t binary"
 FOUND = "doc long, version int, at long, length int, w long, v long"
@@ -93,45 +97,58 @@ def _later(kind: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarra
     return late, order[new]
 
 
-def _stretches(data: np.ndarray, end: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First windows, lengths and anchors of all stretches.
+@dataclass
+class Part:
+    """Bytes of a few texts, or of a part of one, with all stretches of windows in them.
 
-    ``end`` is where the text of each possible window ends; windows beyond it don't count.
+    Parts overlap by less than a window, so that every window lies whole in one of them, however long a text is.
     """
-    value = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)[data]
-    at = np.flatnonzero(np.arange(len(end)) + size <= end)
-    if not len(at):
-        return at, at, np.empty(0, dtype=np.uint64)
-    grams = W.stretch_hashes(value, np.arange(len(data) - ANCHOR + 1), np.arange(ANCHOR, len(data) + 1))
-    span, reach, place = size - ANCHOR + 1, 1, np.arange(len(grams))
 
-    def smaller(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.where(grams[right] < grams[left], right, left)
-
-    while 2 * reach <= span:
-        place = smaller(place[:len(place) - reach], place[reach:])
-        reach *= 2
-    place = smaller(place[at], place[at + span - reach])
-    first = np.flatnonzero(np.append(True, (np.diff(place) != 0) | (np.diff(at) != 1)))
-    return at[first], np.diff(np.append(first, len(at))), grams[place[first]]
-
-
-def _hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """A hash of each string ``data[start:start + length]``."""
-    value = np.random.default_rng(4).integers(1, 1 << 63, 256, dtype=np.uint64)[data]
-    return W.stretch_hashes(value, start, start + length)
+    data: np.ndarray
+    low: int  # where the part begins in the batch
+    start: np.ndarray  # first window of each stretch
+    length: np.ndarray  # windows of each stretch
+    anchor: np.ndarray
+    text: np.ndarray  # hash of each stretch's bytes
 
 
-def _parts(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-    """Bytes of all texts in bounded parts: data, each window's end of text and row, the part's first byte.
-
-    Parts overlap, so that every window lies whole in one of them, however long a text is.
-    """
+def _parts(texts: pa.Array, size: int) -> Iterator[Part]:
     data, offsets = W.buffers(texts)
     for low in range(0, len(data), BYTES_AT_ONCE):
-        high = min(low + BYTES_AT_ONCE, len(data))
-        row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.clip(offsets, low, high)))
-        yield data[low:high + size - 1], offsets[row + 1] - low, row, low
+        part = data[low:low + BYTES_AT_ONCE + size - 1]
+        windows = min(BYTES_AT_ONCE, len(part))
+        valid = np.ones(windows, dtype=bool)
+        # A window must not reach beyond the end of its text.
+        for end in (offsets[np.searchsorted(offsets, low, side="right"):] - low).tolist():
+            valid[max(0, end - size + 1):max(0, end)] = False
+            if end >= windows + size:
+                break
+        yield _stretched(part, low, valid[:max(0, len(part) - size + 1)], size)
+
+
+def _stretched(data: np.ndarray, low: int, valid: np.ndarray, size: int) -> Part:
+    if not valid.any():
+        none = np.empty(0, dtype=np.int64)
+        return Part(data, low, none, none, none.view(np.uint64), none)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(BYTE_VALUES[data] * W.powers(BASE, len(data)), out=sums[1:])
+    back = W.powers(pow(BASE, -1, 1 << 64), len(data) + 1)
+    grams = sums[ANCHOR:] - sums[:-ANCHOR]
+    grams *= back[:len(grams)]
+    grams = W.mix(grams)
+    # The hash's upper bits come first, then the place: the least of a window is its leftmost smallest hash.
+    lowest = grams & ~PLACE
+    lowest |= np.arange(len(grams), dtype=np.uint64)
+    span, reach = size - ANCHOR + 1, 1
+    while 2 * reach <= span:
+        lowest = np.minimum(lowest[:-reach], lowest[reach:])
+        reach *= 2
+    lowest = np.minimum(lowest[:len(valid)], lowest[span - reach:span - reach + len(valid)])
+    begins = np.append(0, np.flatnonzero((lowest[1:] != lowest[:-1]) | (valid[1:] != valid[:-1])) + 1)
+    length = np.diff(np.append(begins, len(valid)))
+    start, length = begins[valid[begins]], length[valid[begins]]
+    text = W.mix((sums[start + length + size - 1] - sums[start]) * back[start] + length.astype(np.uint64))
+    return Part(data, low, start, length, grams[(lowest[start] & PLACE).view(np.int64)], text.view(np.int64))
 
 
 def _picked(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
@@ -148,11 +165,9 @@ def earlier_copies(docs: DataFrame, size: int) -> DataFrame:
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for data, end, _, _ in _parts(b.column(0), size):
-                start, length, anchor = _stretches(data, end, size)
-                same = _hashes(data, start, length + size - 1).view(np.int64)
-                order = np.lexsort((same, anchor))
-                anchor, same = anchor[order], same[order]
+            for part in _parts(b.column(0), size):
+                order = np.lexsort((part.text, part.anchor))
+                anchor, same = part.anchor[order], part.text[order]
                 first = np.flatnonzero(np.append(True, np.diff(anchor) != 0)[:len(anchor)])
                 last = np.append(first[1:], len(anchor)) - 1
                 yield pa.RecordBatch.from_arrays(
@@ -170,25 +185,23 @@ def earlier_copies(docs: DataFrame, size: int) -> DataFrame:
         for b in batches:
             doc_of, version_of = b.column(0).to_numpy(), b.column(2).to_numpy()
             offsets = W.buffers(b.column(1))[1]
-            for data, end, row, low in _parts(b.column(1), size):
-                start, length, anchor = _stretches(data, end, size)
-                kept = holds(repeated, anchor)
-                start, length, anchor = start[kept], length[kept], anchor[kept].view(np.int64)
-                row = row[start]
-                doc, at = doc_of[row], start + low - offsets[row]
-                same = _hashes(data, start, length + size - 1)
+            for part in _parts(b.column(1), size):
+                kept = holds(repeated, part.anchor)
+                start, length, anchor, same = part.start[kept], part.length[kept], part.anchor[kept].view(np.int64), part.text[kept]
+                row = np.searchsorted(offsets, start + part.low, side="right") - 1
+                doc, at = doc_of[row], start + part.low - offsets[row]
                 late, first = _later(same, doc, at)
-                slot = (same[first] & np.uint64(REMEMBERED - 1)).view(np.int64)
+                slot = same[first] & (REMEMBERED - 1)
                 h, d, a = sent[:, slot]
-                late[first] = (h == same[first].view(np.int64)) & ((d < doc[first]) | (d == doc[first]) & (a < at[first]))
+                late[first] = (h == same[first]) & ((d < doc[first]) | (d == doc[first]) & (a < at[first]))
                 new = ~late[first]
                 first = first[new]
-                sent[:, slot[new]] = same[first].view(np.int64), doc[first], at[first]
+                sent[:, slot[new]] = same[first], doc[first], at[first]
                 late = np.flatnonzero(late)
                 rows = np.concatenate([first, late])
                 # An anchor whose stretches are all equal needs no text to tell them apart.
                 needed = np.where(holds(differing, anchor[first].view(np.uint64)), length[first] + size - 1, 0)
-                text = pa.concat_arrays([_picked(data, start[first], needed), pa.nulls(len(late), pa.binary())])
+                text = pa.concat_arrays([_picked(part.data, start[first], needed), pa.nulls(len(late), pa.binary())])
                 spread = np.append(anchor[first], W.mix(at[late].astype(np.uint64)).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(spread), pa.array(doc[rows]), pa.array(version_of[row[rows]]), pa.array(at[rows]),
