@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from landfall.llm import words as W
 
 UNDETERMINED = "und"
+MOST_CELLS = 1 << 22  # 16 MB for each language
 BLOCK = 512
 SHORT = 50  # characters; the phrases of a shorter text say little about it
 FULL = 4_096  # characters of a sample that holds most short phrases of its language
@@ -33,6 +34,8 @@ def _letters() -> np.ndarray:
 class Automaton:
     """Transitions of a suffix automaton: each state's first arc by itself, all arcs by sorted key.
 
+    Where the alphabet is small enough, a table of states and codes answers at once.
+
     Codes of characters: 0 if no sample holds them, 1 for anything that is no letter, then one for each letter.
     """
 
@@ -41,9 +44,19 @@ class Automaton:
     branches: np.ndarray
     keys: np.ndarray
     targets: np.ndarray
+    codes: int
+    table: np.ndarray | None = None
+
+    def __post_init__(self):
+        if len(self.symbol) * self.codes <= MOST_CELLS:
+            self.table = np.zeros(len(self.symbol) * self.codes, dtype=np.int32)
+            own = self.keys >= 0
+            self.table[(self.keys[own] >> 32) * self.codes + (self.keys[own] & 0xFFFFFFFF)] = self.targets[own]
 
     def next(self, state: np.ndarray, code: np.ndarray) -> np.ndarray:
         """The states that follow by ``code``; 0 where there is none."""
+        if self.table is not None:
+            return self.table[state * self.codes + code]
         new = np.where(self.symbol[state] == code, self.target[state], 0)
         open_ = np.flatnonzero((new == 0) & self.branches[state])
         key = state[open_] << 32 | code[open_]
@@ -52,8 +65,8 @@ class Automaton:
         return new
 
 
-def suffix_automaton(codes: np.ndarray) -> Automaton:
-    """An automaton that accepts every substring of ``codes``."""
+def suffix_automaton(codes: np.ndarray, alphabet: int) -> Automaton:
+    """An automaton that accepts every substring of ``codes``, which are below ``alphabet``."""
     step, link, longest = [{}], [-1], [0]
     end = 0
     for c in codes.tolist():
@@ -83,7 +96,7 @@ def suffix_automaton(codes: np.ndarray) -> Automaton:
     keys, targets = (np.array(x, dtype=np.int64) for x in zip(*arcs)) if arcs else (np.full(1, -1), np.zeros(1, dtype=np.int64))
     first = [next(iter(by.items()), (-1, 0)) for by in step]
     symbol, target = (np.array(x, dtype=np.int64) for x in zip(*first))
-    return Automaton(symbol, target, np.array([len(by) > 1 for by in step]), keys, targets)
+    return Automaton(symbol, target, np.array([len(by) > 1 for by in step]), keys, targets, alphabet)
 
 
 @lru_cache(maxsize=1)
@@ -105,7 +118,7 @@ class Languages:
         self.names = sorted(samples)
         self.letters = sorted({c for t in samples.values() for c in t.lower() if c.isalpha()})
         self._codes: np.ndarray | None = None
-        self.tables = [suffix_automaton(self.code(samples[n])[0]) for n in self.names]
+        self.tables = [suffix_automaton(self.code(samples[n])[0], len(self.letters) + 2) for n in self.names]
 
     def code(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Codes of a text with runs of non-letters as one, and which characters are letters."""
