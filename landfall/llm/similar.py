@@ -1,7 +1,10 @@
 """Near-duplicate groups by an exact n-gram Jaccard join with adaptive multi-match prefixes.
 
-Shingles have one global order, rare ones first. Two sets that are similar enough share
-at least l of their first n - ceil(t * n) + l shingles. Each document picks the l (and so the
+Shingles have one global order, rare ones first. A quarter of all shingles, chosen by hash, is
+counted over the whole corpus; those that only one class of equal sets has lead the order. They
+meet nothing, so a text of mostly its own words has no candidates, however many passages it
+shares with others. Two sets that are similar enough share at least l of their first
+n - ceil(t * n) + l shingles. Each document picks the l (and so the
 length of its prefix) with the lowest estimated number of candidates: a longer prefix
 costs rows, but then more shared shingles are needed before a pair is verified.
 
@@ -27,7 +30,8 @@ from landfall.llm.components import components
 from landfall.llm.storage import stored
 
 COMMON = 200_000  # shingles whose frequency is sent to all tasks; it orders prefixes, no more
-MATCHES = 2  # most shared shingles a document may ask for; each more costs a row per member of a large group
+COUNTED = 2  # upper bits of a hash that must be zero for its shingle to be counted: a quarter of them
+MATCHES = 4  # most shared shingles a document may ask for
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,27 +58,59 @@ def set_keys(doc: np.ndarray, grams: np.ndarray, n_docs: int) -> tuple[np.ndarra
     return np.diff(bounds), W.mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _common(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles and their counts, among those that some batch holds three times."""
+def _first_of_each(keys: np.ndarray) -> np.ndarray:
+    """Which sets are the first of their key: copies within a batch need one prefix between them."""
+    first = np.zeros(len(keys), dtype=bool)
+    first[np.unique(keys, return_index=True)[1]] = True
+    return first
+
+
+def _counted(grams: np.ndarray) -> np.ndarray:
+    return grams >> np.uint64(64 - COUNTED) == 0
+
+
+def _repeated(docs: DataFrame, size: int) -> DataFrame:
+    """Shingles that sets of several keys hold, with how often they were met: (t, n).
+
+    These are all such shingles among the counted ones, and others that some batch holds three times.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for piece in W.slices(b, 0):
-                found, n = np.unique(shingle_sets(piece.column(0), size)[1], return_counts=True)
-                often = n > 2
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["t", "n"])
+                doc, grams = shingle_sets(piece.column(0), size)
+                keys = set_keys(doc, grams, piece.num_rows)[1]
+                single = _first_of_each(keys)[doc]
+                doc, grams = doc[single], grams[single]
+                _, which, n = np.unique(grams, return_inverse=True, return_counts=True)
+                mine = _counted(grams) | (n[which] > 2)
+                yield pa.RecordBatch.from_arrays([pa.array(grams[mine].view(np.int64)), pa.array(keys[doc[mine]])], ["t", "k"])
+
+    met = docs.select("text").mapInArrow(run, "t long, k long").groupBy("t").agg(
+        F.min("k").alias("low"), F.max("k").alias("high"), F.count("*").alias("n"))
+    return stored(met.filter("low != high").select("t", "n"), "repeated-shingles")
+
 
-    rows = (docs.select("text").mapInArrow(run, "t long, n long").groupBy("t").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "t").limit(COMMON).toPandas())
+def _order(repeated: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What all tasks order shingles by: a bitmap of the repeated ones, and the most frequent with their counts."""
+    rows = repeated.orderBy(F.desc("n"), "t").limit(COMMON).toPandas()
     t, n = rows["t"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
     order = np.argsort(t)
-    return t[order], n[order]
+    return bitmap(repeated, "t"), t[order], n[order]
 
 
-def _prefixes(doc: np.ndarray, grams: np.ndarray, sizes: np.ndarray, often: np.ndarray, counts: np.ndarray, percent: int):
+def _frequencies(grams: np.ndarray, repeated: np.ndarray, often: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """0 for counted shingles of one class only, 1 for those not counted, else about how often they occur."""
+    again = holds(repeated, grams)
+    found = np.where(_counted(grams), 2 * again, 1 + again)
+    if len(often):
+        at = np.minimum(np.searchsorted(often, grams), len(often) - 1)
+        found = np.where(often[at] == grams, counts[at], found)
+    return found
+
+
+def _prefixes(doc: np.ndarray, grams: np.ndarray, sizes: np.ndarray, found: np.ndarray, percent: int):
     """Each set's prefix: (rows of ``grams`` in order, prefix lengths, matches asked for)."""
-    at = np.minimum(np.searchsorted(often, grams), max(0, len(often) - 1))
-    found = np.where(often[at] == grams, counts[at], 1) if len(often) else np.ones(len(grams), dtype=np.int64)
     order = np.lexsort((grams, found, doc))
     start = np.cumsum(sizes) - sizes
     cost = np.append(0, np.cumsum(found[order]))
@@ -94,45 +130,45 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ids take part; a group of such rows only has a null component. Repeated rows are copies.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(_common(docs, size))
+    shared = spark.sparkContext.broadcast(_order(_repeated(docs, size)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for piece in W.slices(b, 1):
                 doc, grams = shingle_sets(piece.column(1), size)
                 sizes, keys = set_keys(doc, grams, piece.num_rows)
-                order, length, matches = _prefixes(doc, grams, sizes, *shared.value, percent)
-                # Copies within a batch need one prefix between them.
-                first = np.zeros(len(keys), dtype=bool)
-                first[np.unique(keys, return_index=True)[1]] = True
-                length = np.where(first, length, 0)
-                start = np.cumsum(sizes) - sizes
+                found = _frequencies(grams, *shared.value)
+                order, ends, matches = _prefixes(doc, grams, sizes, found, percent)
+                # The shingles of one class only come first and are left out; their number is kept.
+                alone = np.minimum(np.bincount(doc[found == 0], minlength=piece.num_rows), ends)
+                length = np.where(_first_of_each(keys), ends - alone, 0)
+                start = np.cumsum(sizes) - sizes + alone
                 rows = np.repeat(start - (np.cumsum(length) - length), length) + np.arange(int(length.sum()))
                 bounds = np.append(0, np.cumsum(length)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     piece.column(0).cast(pa.int64()), piece.column(2), pa.array(sizes), pa.array(keys), pa.array(matches.astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(grams[order[rows]].view(np.int64)))],
-                    ["doc_id", "version", "n", "k", "m", "prefix"])
+                    pa.array(alone.astype(np.int32)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(grams[order[rows]].view(np.int64)))],
+                    ["doc_id", "version", "n", "k", "m", "alone", "prefix"])
 
     table = stored(docs.select("doc_id", "text", F.hash("text").alias("version")).mapInArrow(
-        sets, "doc_id long, version int, n long, k long, m int, prefix array<long>"), "shingle-prefixes")
+        sets, "doc_id long, version int, n long, k long, m int, alone int, prefix array<long>"), "shingle-prefixes")
     # Most prefix shingles occur in one class only and are left out before rows are exchanged.
     again = table.select(F.explode("prefix").alias("t")).groupBy("t").agg(F.count("*").alias("n")).filter("n > 1")
     known = spark.sparkContext.broadcast(bitmap(again, "t"))
 
     def meeting_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            t = b.column(3).flatten().to_numpy()
-            p = b.column(3).value_lengths().to_numpy()
+            t = b.column(4).flatten().to_numpy()
+            p = b.column(4).value_lengths().to_numpy()
             row = np.repeat(np.arange(b.num_rows), p)
-            i = np.arange(len(t)) - np.repeat(np.cumsum(p) - p, p)
+            i = np.arange(len(t)) - np.repeat(np.cumsum(p) - p - b.column(3).to_numpy(), p)
             keep = holds(known.value, t)
             row = row[keep]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(t[keep]), *(b.column(c).take(pa.array(row)) for c in range(3)), pa.array(p[row].astype(np.int32)),
                  pa.array(i[keep].astype(np.int32))], ["t", "k", "n", "m", "p", "i"])
 
-    tokens = stored(table.filter(F.size("prefix") > 0).select("k", "n", "m", "prefix").mapInArrow(
+    tokens = stored(table.filter(F.size("prefix") > 0).select("k", "n", "m", "alone", "prefix").mapInArrow(
         meeting_rows, "t long, k long, n long, m int, p int, i int").dropDuplicates(["t", "k"]), "meeting-prefixes")
     # A shingle's leader is the class that has it earliest: one with few rare shingles of its own, such as
     # the original of many edited copies.
