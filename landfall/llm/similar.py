@@ -32,6 +32,7 @@ from landfall.llm.storage import stored
 COMMON = 200_000  # shingles whose frequency is sent to all tasks; it orders prefixes, no more
 COUNTED = 2  # upper bits of a hash that must be zero for its shingle to be counted: a quarter of them
 MATCHES = 4  # most shared shingles a document may ask for
+PARITY = ["b0", "b1", "b2", "b3"]  # columns of a set's parity bits, 64 in each
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +59,23 @@ def set_keys(doc: np.ndarray, grams: np.ndarray, n_docs: int) -> tuple[np.ndarra
     return np.diff(bounds), W.mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def parities(doc: np.ndarray, grams: np.ndarray, n_docs: int) -> list[np.ndarray]:
+    """256 bits of each set: whether an odd number of its shingles fall on that bit.
+
+    Two sets differ in at least as many shingles as they differ in bits.
+    """
+    bit = np.uint64(1) << (grams >> np.uint64(8) & np.uint64(63))
+    column = grams >> np.uint64(14) & np.uint64(3)
+    held, start = np.unique(doc, return_index=True)
+    out = []
+    for c in range(len(PARITY)):
+        bits = np.zeros(n_docs, dtype=np.uint64)
+        if len(doc):
+            bits[held] = np.bitwise_xor.reduceat(np.where(column == c, bit, np.uint64(0)), start)
+        out.append(bits.view(np.int64))
+    return out
+
+
 def _first_of_each(keys: np.ndarray) -> np.ndarray:
     """Which sets are the first of their key: copies within a batch need one prefix between them."""
     first = np.zeros(len(keys), dtype=bool)
@@ -147,11 +165,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                 bounds = np.append(0, np.cumsum(length)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     piece.column(0).cast(pa.int64()), piece.column(2), pa.array(sizes), pa.array(keys), pa.array(matches.astype(np.int32)),
-                    pa.array(alone.astype(np.int32)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(grams[order[rows]].view(np.int64)))],
-                    ["doc_id", "version", "n", "k", "m", "alone", "prefix"])
+                    pa.array(alone.astype(np.int32)), *map(pa.array, parities(doc, grams, piece.num_rows)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(grams[order[rows]].view(np.int64)))],
+                    ["doc_id", "version", "n", "k", "m", "alone", *PARITY, "prefix"])
 
     table = stored(docs.select("doc_id", "text", F.hash("text").alias("version")).mapInArrow(
-        sets, "doc_id long, version int, n long, k long, m int, alone int, prefix array<long>"), "shingle-prefixes")
+        sets, "doc_id long, version int, n long, k long, m int, alone int, b0 long, b1 long, b2 long, b3 long, prefix array<long>"), "shingle-prefixes")
     # Most prefix shingles occur in one class only and are left out before rows are exchanged.
     again = table.select(F.explode("prefix").alias("t")).groupBy("t").agg(F.count("*").alias("n")).filter("n > 1")
     known = spark.sparkContext.broadcast(bitmap(again, "t"))
@@ -187,14 +205,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # Then all pairs that are still apart: at least one of the two is not with the shingle's leader.
     named = joined.select(F.col("node").alias("k"), "component")
     leads = joined.select(F.col("node").alias("leader"), F.col("component").alias("lead"))
-    apart = stored(tokens.join(named, "k", "left").join(leads, "leader", "left").select(
-        "t", "k", "n", "m", "p", "i", F.coalesce("component", "k").alias("g"), F.coalesce("lead", "leader").alias("lead")), "placed-prefixes")
+    bits = table.filter(F.size("prefix") > 0).select("k", *PARITY).dropDuplicates(["k"])
+    apart = stored(tokens.join(named, "k", "left").join(leads, "leader", "left").join(bits, "k").select(
+        "t", "k", "n", "m", "p", "i", *PARITY, F.coalesce("component", "k").alias("g"), F.coalesce("lead", "leader").alias("lead")), "placed-prefixes")
     x, y = apart.filter("g != lead").alias("x"), apart.alias("y")
     need = F.ceil(F.lit(percent) * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent))
     # The first m shared shingles of similar sets leave enough shingles behind them in both.
     asked = F.least("x.m", "y.m")
     early = F.least(F.col("x.n") - F.col("x.i"), F.col("y.n") - F.col("y.i")) > need - asked
-    pairs = x.join(y, (F.col("x.t") == F.col("y.t")) & (F.col("x.g") != F.col("y.g")) & early
+    # Similar sets differ in few shingles, and so in no more parity bits.
+    differ = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in PARITY), F.lit(0))
+    near = differ <= F.col("x.n") + F.col("y.n") - 2 * need
+    pairs = x.join(y, (F.col("x.t") == F.col("y.t")) & (F.col("x.g") != F.col("y.g")) & early & near
                    & ((F.col("y.g") == F.col("y.lead")) | (F.col("x.k") < F.col("y.k")))
                    & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
     close = (pairs.select(F.least("x.k", "y.k").alias("a"), F.greatest("x.k", "y.k").alias("b"), asked.alias("asked"))

@@ -59,6 +59,17 @@ def test_groups_equal_those_of_all_pairs(corpus, size, percent):
     assert got == plain.groups(list(enumerate(texts)), size, percent)
 
 
+def test_sets_differ_in_no_fewer_shingles_than_parity_bits():
+    rng = np.random.default_rng(3)
+    shared = rng.integers(0, 2**64, 60, dtype=np.uint64)
+    sets = [np.unique(np.append(shared[:n], rng.integers(0, 2**64, more, dtype=np.uint64))) for n, more in [(60, 0), (60, 0), (58, 3), (0, 0), (9, 400)]]
+    doc = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    bits = np.stack(similar.parities(doc, np.concatenate(sets), len(sets)), axis=1).view(np.uint64)
+    for x, a in zip(sets, bits):
+        for y, b in zip(sets, bits):
+            assert int(np.bitwise_count(a ^ b).sum()) <= len(np.setxor1d(x, y))
+
+
 def test_a_large_group_of_near_copies_is_linked_as_by_all_pairs(corpus):
     rng = random.Random(5)
     base, texts = sentence(rng, 80).split(" "), []
