@@ -145,6 +145,31 @@ def test_nearest_vectors_equal_a_full_scan(spark):
     assert vectors.search(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_cells_bound_every_score():
+    rng = np.random.default_rng(5)
+    rows = np.floor(rng.normal(size=(300, 16)) * np.exp(rng.uniform(0, 30, size=(300, 1))))
+    rows[:3] = [[0] * 16, [-128] * 16, [127] * 16]
+    queries = np.floor(rng.normal(size=(20, 16)) * 500)
+    lower, upper = vectors.score_bounds(queries, *vectors.to_cells(rows))
+    scores, slack = queries @ rows.T, 1e-12 * (np.abs(queries) @ np.abs(rows).T)
+    assert (lower <= scores + slack).all() and (scores <= upper + slack).all()
+    small = np.floor(rng.normal(size=(50, 16)) * 20)
+    assert all((bound == queries @ small.T).all() for bound in vectors.score_bounds(queries, *vectors.to_cells(small)))
+
+
+def test_repeated_vectors_and_ids_keep_their_ranks(spark):
+    share_package(spark)
+    rows = [(i % 40, [1.0, 0.5]) for i in range(60)] + [(100 + i, [0.5, 0.25 * (i % 3)]) for i in range(30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = [tuple(r) for r in vectors.search(table, F.col("vec_id").isin(0, 5, 129), k=4).orderBy("query_id", "rank").collect()]
+    want = []
+    for q in (0, 5, 129):
+        own = next(v for i, v in rows if i == q)
+        scores = sorted((-int(sum(1024 * a * 1024 * b for a, b in zip(own, v))), i) for i, v in rows if i != q)[:4]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    assert got == want
+
+
 def test_noise_is_dropped_and_wrong_labels_are_mended(spark, data_root):
     docs = share_package(spark).read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang", "source")
     rng = random.Random(9)
