@@ -3,12 +3,19 @@ typed records, statuses, rejects, counters and strict ingestion."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import ingest, metrics
+from landfall.operators.corrections import open_faults
+from landfall.operators.staging import as_table
 from landfall.plans.common import classified, tables, tagged_lines
 from landfall.records import CUSTOMER, ORDER
+from landfall.session import checkpoint_root
+from landfall.sinks.line_files import write_line_files
 from landfall.sources import landings
 
 _LINE_COLS = ["feed", "file_path", "line_no", "landed_at"]
@@ -98,6 +105,14 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.reject_summary(classified(spark, tables_dir))
 
 
+def correction_requests(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Faulty lines that no later line has put right, also written to ``folder`` as one file per
+    source file, for its sender to correct. By default the folder is a new one in the session's shared folder."""
+    requests = as_table(open_faults(classified(spark, tables_dir)))
+    write_line_files(requests, folder or os.path.join(checkpoint_root(spark), f"corrections-{uuid.uuid4().hex}"))
+    return requests
+
+
 def repeated_data_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical good lines (cleaned text) occurring more than once per feed."""
     c = classified(spark, tables_dir).filter(F.col("status") == "ok")

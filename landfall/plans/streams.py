@@ -27,6 +27,7 @@ from landfall.sinks.maintenance import maintain
 from landfall.sinks.tables import TargetTable
 from landfall.sources import settings as settings_src
 from landfall.sources.replay import LandingReplay, landing_cuts
+from landfall.streaming.every_order import EveryOrderJob
 from landfall.streaming.monitor import WindowMonitor, start_monitor
 from landfall.streaming.pipeline import CustomerOrderJob, start
 
@@ -51,7 +52,7 @@ class _Run:
     """A replay of landed lines through one stream job, with its folders."""
 
     def __init__(
-        self, spark, tables_dir, name, *types: RecordType, join=True, must_cut=(), clock="landing"
+        self, spark, tables_dir, name, *types: RecordType, join=True, must_cut=(), clock="landing", job_type=CustomerOrderJob
     ):
         self.spark = spark
         self.work = work_dir(spark, name)
@@ -60,7 +61,7 @@ class _Run:
         self.cuts = cuts
         self.replay = LandingReplay(spark, tagged, self.work, cuts)
         prior = tables(spark, tables_dir)["customer_order"] if join else None
-        self.job = CustomerOrderJob(
+        self.job = job_type(
             spark, os.path.join(self.work, "out"), prior, join=join, clock=clock
         )
         self.checkpoint = os.path.join(self.work, "checkpoint")
@@ -100,6 +101,14 @@ def stream_join_with_ttl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.job.emitted()
 
 
+def stream_every_order_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line whose customer is known, written once by a continuous join without
+    expiry: at once, or with the first customer that arrives after it."""
+    r = _Run(spark, tables_dir, "every-order-once", job_type=EveryOrderJob)
+    r.run(r.replay.drops)
+    return r.job.emitted()
+
+
 def wall_clock_ttl_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stream join with the six-hour expiry on the processing clock.
 
