@@ -82,3 +82,19 @@ def test_no_expiry_halves(spark):
     assert on_order == {(5, 1, "C1"), (5, 2, "C1")}
     on_customer = [(r.customer_id, r.order_id, r.customer_name) for r in J.join_on_customer(c, o).collect()]
     assert sorted(on_customer) == [(5, 2, "C2"), (10, 1, "C1")]
+
+
+def test_hot_keys_join_like_others(spark, monkeypatch):
+    c, o = _inputs(spark, CASES)
+    results = []
+    for limit in (J.HOT_KEY_RECORDS, 3, 0):  # no key is hot, some are, all are
+        monkeypatch.setattr(J, "HOT_KEY_RECORDS", limit)
+        results.append([sorted(map(str, f(c, o).collect())) for f in (J.latest_value_join, J.join_on_order, J.join_on_customer, J.order_emission_counts)])
+    assert results[0] == results[1] == results[2]
+
+
+def test_records_are_shuffled_once(spark):
+    c, o = _inputs(spark, CASES)
+    for job in (J.latest_value_join, J.join_on_order, J.join_on_customer, J.order_emission_counts):
+        plan = job(c, o)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
