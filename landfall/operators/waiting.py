@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.join import CUSTOMER_SIDE, ORDER_SIDE, SEGMENT, segment_partners
+from landfall.operators.join import CUSTOMER_SIDE, ORDER_SIDE, with_partners
 from landfall.operators.staging import as_table
 
 
@@ -24,9 +24,7 @@ def settle_orders(arr: DataFrame, known: DataFrame, waiting: DataFrame) -> DataF
     customer of its key takes the last such customer. Any other takes the first that arrives
     later. Returns key, stamp, o, c, emitted_at, waited; without a customer, the last three are null.
     """
-    seg = ["key", "stamp", "side", *SEGMENT]
-    before = segment_partners(arr, SEGMENT, "line_no").filter(F.col("side") == ORDER_SIDE).select(*seg, F.col("prev_c.rec").alias("before"))
-    orders = arr.filter(F.col("side") == ORDER_SIDE).join(before, seg)
+    orders = with_partners(arr).filter(F.col("side") == ORDER_SIDE).select("key", "stamp", "o", F.col("prev_c.rec").alias("before"))
     first = arr.filter(F.col("side") == CUSTOMER_SIDE).groupBy("key").agg(
         F.min_by(F.struct("c", "stamp"), F.struct("stamp", "file_path", "line_no")).alias("first"))
     # Stored, so that Spark may broadcast a small one or split a key that holds many orders.
