@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from helpers import minutes
 from landfall.operators import join as J
+from landfall.operators import sizing
 
 # Arrival sequences per key: (kind, version, minute). Expected emissions as
 # (order version, customer version). The time to live is 360 minutes.
@@ -98,3 +99,16 @@ def test_records_are_shuffled_once(spark):
     for job in (J.latest_value_join, J.join_on_order, J.join_on_customer, J.order_emission_counts):
         plan = job(c, o)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_many_records_are_dealt_into_parts_that_a_task_can_sort(spark, monkeypatch):
+    c, o = _inputs(spark, CASES)
+    jobs = (J.latest_value_join, J.join_on_order, J.join_on_customer, J.order_emission_counts)
+    before = [sorted(map(str, job(c, o).collect())) for job in jobs]
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    records = c.count() + o.count()
+    for job, rows in zip(jobs, before):
+        joined = job(c, o)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and f", {records})" in plan
+        assert sorted(map(str, joined.collect())) == rows
