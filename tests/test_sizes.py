@@ -1,6 +1,7 @@
 """Large inputs: steps run once, in parts that a task can hold."""
 
 
+from landfall.operators import sizing
 from landfall.records import CUSTOMER
 from landfall.sources.folder import LandingFolder
 
@@ -13,3 +14,10 @@ def test_empty_files_keep_their_place_below_any_folder(tmp_path):
         (tmp_path / "input/feed/input" / name).touch()
     (tmp_path / "input/feed/input/full.csv").write_text("1,Ann,Oslo")
     assert [f[:2] + f[3:] for f in folder.empty_files()] == [("customer", "/named/input/sub/a b.csv", 0)]
+
+
+def test_parts_are_small_enough_for_a_task(spark):
+    df = spark.range(10, numPartitions=1)
+    assert sizing.in_parts(df, sizing.ROWS_PER_TASK, "id").rdd.getNumPartitions() == 1
+    assert sizing.in_parts(df, sizing.ROWS_PER_TASK + 1, "id").rdd.getNumPartitions() == 8
+    assert sizing.in_parts(df, 9 * sizing.ROWS_PER_TASK, "id").rdd.getNumPartitions() == 9
