@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from landfall.functions.time import utc_day
+from landfall.operators.sizing import in_parts
 from landfall.operators.staging import as_table, materialized
 from landfall.records import TOTAL_TYPE
 
@@ -25,9 +26,14 @@ def latest_orders(orders: DataFrame) -> DataFrame:
 
 
 def duplicate_order_ids(orders: DataFrame) -> DataFrame:
-    """Order ids on two or more good lines, and whether the copies disagree."""
+    """Order ids on two or more good lines, and whether the copies disagree.
+
+    Most ids occur once, so that no task can reduce its lines before the shuffle. They are shuffled first,
+    into parts whose ids a task can hold.
+    """
+    lines = materialized(orders.select("order_id", "customer_id", "amount", "landed_at"))
     return (
-        orders.groupBy("order_id")
+        in_parts(lines, lines.count(), "order_id").groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.countDistinct("customer_id").alias("customers"),

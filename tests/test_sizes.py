@@ -1,7 +1,11 @@
 """Large inputs: steps run once, in parts that a task can hold."""
 
+from datetime import timedelta
+from decimal import Decimal
 
-from landfall.operators import sizing
+
+from helpers import T0
+from landfall.operators import orders, sizing
 from landfall.records import CUSTOMER
 from landfall.sources.folder import LandingFolder
 
@@ -21,3 +25,11 @@ def test_parts_are_small_enough_for_a_task(spark):
     assert sizing.in_parts(df, sizing.ROWS_PER_TASK, "id").rdd.getNumPartitions() == 1
     assert sizing.in_parts(df, sizing.ROWS_PER_TASK + 1, "id").rdd.getNumPartitions() == 8
     assert sizing.in_parts(df, 9 * sizing.ROWS_PER_TASK, "id").rdd.getNumPartitions() == 9
+
+
+def test_duplicate_ids_are_shuffled_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2)
+    rows = [(i % 4, i % 3, Decimal(i % 4), T0 + timedelta(minutes=i)) for i in range(7)]
+    found = orders.duplicate_order_ids(spark.createDataFrame(rows, "order_id int, customer_id int, amount decimal(18,2), landed_at timestamp"))
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert sorted(tuple(r)[:4] for r in found.collect()) == [(0, 2, 2, 1), (1, 2, 2, 1), (2, 2, 2, 1)]
