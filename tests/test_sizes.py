@@ -5,10 +5,34 @@ from decimal import Decimal
 
 
 from helpers import T0
-from landfall.operators import orders, sizing
-from landfall.records import CUSTOMER
+from landfall.operators import orders, sizing, target
+from landfall.records import CUSTOMER, TARGET_COLUMNS
 from landfall.sources.folder import LandingFolder
 
+EMITTED = (
+    "order_id int, customer_id int, customer_name string, city string, amount decimal(18,2), emitted_at timestamp, "
+    "trigger string, _side int, _file_path string, _line_no bigint"
+)
+
+
+def emissions(spark, n=12, ids=3):
+    rows = [
+        (i % ids, 1, "Ann" if i < n // 2 else "Eve", "Oslo", Decimal(1), T0 + timedelta(minutes=i // 2), "order", 1, "/in/a.csv", i)
+        for i in range(n)
+    ]
+    return spark.createDataFrame(rows, EMITTED)
+
+
+def counted(spark, df):
+    """``df``, and the number of times that its rows were computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(order_id):
+        seen.add(1)
+        return order_id
+
+    return df.withColumn("order_id", F.udf(count, "int")("order_id")), seen
+
 
 def test_empty_files_keep_their_place_below_any_folder(tmp_path):
     folder = LandingFolder(CUSTOMER, str(tmp_path / "input" / "feed"), "/named")
@@ -33,3 +57,15 @@ def test_duplicate_ids_are_shuffled_before_they_are_counted(spark, monkeypatch):
     found = orders.duplicate_order_ids(spark.createDataFrame(rows, "order_id int, customer_id int, amount decimal(18,2), landed_at timestamp"))
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
     assert sorted(tuple(r)[:4] for r in found.collect()) == [(0, 2, 2, 1), (1, 2, 2, 1), (2, 2, 2, 1)]
+
+
+def test_the_run_is_computed_once(spark):
+    stored = spark.createDataFrame([(0, 1, "Old", "Rome", Decimal(2)), (9, 1, "Old", "Rome", Decimal(2))], emissions(spark).select(*TARGET_COLUMNS).schema)
+    run, seen = counted(spark, emissions(spark))
+    merged = target.upsert_by_order(stored, run).collect()
+    assert sorted((r["order_id"], r["customer_name"]) for r in merged) == [(0, "Eve"), (1, "Eve"), (2, "Eve"), (9, "Old")]
+    assert seen.value == 12
+    run, seen = counted(spark, emissions(spark))
+    compared = target.reconcile(stored, run).collect()
+    assert sorted((r["order_id"], r["in_target"], r["in_run"]) for r in compared) == [(0, 0, 2), (0, 0, 2), (0, 1, 0), (1, 0, 2), (1, 0, 2), (2, 0, 2), (2, 0, 2)]
+    assert seen.value == 12
