@@ -3,9 +3,10 @@
 from datetime import timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from helpers import T0
-from landfall.operators import orders, sizing, target
+from landfall.operators import join, orders, sizing, target
 from landfall.records import CUSTOMER, TARGET_COLUMNS
 from landfall.sources.folder import LandingFolder
 
@@ -69,3 +70,14 @@ def test_the_run_is_computed_once(spark):
     compared = target.reconcile(stored, run).collect()
     assert sorted((r["order_id"], r["in_target"], r["in_run"]) for r in compared) == [(0, 0, 2), (0, 0, 2), (0, 1, 0), (1, 0, 2), (1, 0, 2), (2, 0, 2), (2, 0, 2)]
     assert seen.value == 12
+
+
+def test_history_of_large_ids_equals_that_of_small_ones(spark, monkeypatch):
+    def history():
+        return sorted((r["order_id"], r["seq"], r["customer_name"], r["changed"]) for r in target.order_history(rows).collect())
+
+    rows = emissions(spark).unionByName(emissions(spark, 2, 1).withColumn("order_id", F.lit(7)))
+    whole = history()
+    assert whole[:4] == [(0, 1, "Ann", False), (0, 2, "Ann", False), (0, 3, "Eve", True), (0, 4, "Eve", False)]
+    monkeypatch.setattr(join, "HOT_KEY_RECORDS", 3)
+    assert history() == whole
