@@ -9,6 +9,8 @@ from helpers import T0
 from landfall.operators import join, orders, sizing, target
 from landfall.records import CUSTOMER, TARGET_COLUMNS
 from landfall.sources.folder import LandingFolder
+from landfall.streaming import watch
+from landfall.streaming.pipeline import CustomerOrderJob
 
 EMITTED = (
     "order_id int, customer_id int, customer_name string, city string, amount decimal(18,2), emitted_at timestamp, "
@@ -81,3 +83,19 @@ def test_history_of_large_ids_equals_that_of_small_ones(spark, monkeypatch):
     assert whole[:4] == [(0, 1, "Ann", False), (0, 2, "Ann", False), (0, 3, "Eve", True), (0, 4, "Eve", False)]
     monkeypatch.setattr(join, "HOT_KEY_RECORDS", 3)
     assert history() == whole
+
+
+def test_a_task_lists_many_landed_files(spark, tmp_path):
+    during = []
+
+    class Job(CustomerOrderJob):
+        def process_batch(self, lines, batch_id):
+            during.append(int(self.spark.conf.get(watch.LISTING_TASKS)))
+            super().process_batch(lines, batch_id)
+
+    (tmp_path / "in/input").mkdir(parents=True)
+    (tmp_path / "in/input/a.csv").write_text("1,Ann,Oslo")
+    before = spark.conf.get(watch.LISTING_TASKS)
+    watch.process_landed(Job(spark, str(tmp_path / "out"), folders=[LandingFolder(CUSTOMER, str(tmp_path / "in"))]), str(tmp_path / "cp"))
+    assert during == [4 * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(watch.LISTING_TASKS) == before
