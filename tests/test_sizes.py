@@ -99,3 +99,15 @@ def test_a_task_lists_many_landed_files(spark, tmp_path):
     watch.process_landed(Job(spark, str(tmp_path / "out"), folders=[LandingFolder(CUSTOMER, str(tmp_path / "in"))]), str(tmp_path / "cp"))
     assert during == [4 * spark.sparkContext.defaultParallelism]
     assert spark.conf.get(watch.LISTING_TASKS) == before
+
+
+def arrived(spark):
+    customers = [(1, "Ann", "Oslo", "/in/c.csv", 1, T0), (2, "Bob", "Rome", "/in/c.csv", 2, T0)]
+    lines = [(i, 1 + i // 5, Decimal(i), "/in/o.csv", i, T0 + timedelta(minutes=1)) for i in range(6)]
+    return (spark.createDataFrame(customers, "id int, name string, city string, file_path string, line_no bigint, landed_at timestamp"),
+            spark.createDataFrame(lines, "order_id int, customer_id int, amount decimal(18,2), file_path string, line_no bigint, landed_at timestamp"))
+
+
+def test_segments_are_reduced_to_their_last_row(spark):
+    last = join._last_of_segments(join.arrivals(*arrived(spark)))
+    assert sorted((r["key"], r["side"], r["line_no"], r["n"]) for r in last.collect()) == [(1, 0, 1, 1), (1, 1, 4, 5), (2, 0, 2, 1), (2, 1, 5, 1)]
