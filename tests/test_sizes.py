@@ -108,6 +108,11 @@ def arrived(spark):
             spark.createDataFrame(lines, "order_id int, customer_id int, amount decimal(18,2), file_path string, line_no bigint, landed_at timestamp"))
 
 
+def test_one_sided_joins_carry_one_side(spark):
+    for one_sided, unused in ((join.join_on_order, "prev_o"), (join.join_on_customer, "prev_c")):
+        assert unused not in one_sided(*arrived(spark))._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_segments_are_reduced_to_their_last_row(spark):
     last = join._last_of_segments(join.arrivals(*arrived(spark)))
     assert sorted((r["key"], r["side"], r["line_no"], r["n"]) for r in last.collect()) == [(1, 0, 1, 1), (1, 1, 4, 5), (2, 0, 2, 1), (2, 1, 5, 1)]
