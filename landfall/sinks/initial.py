@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators import ingest
-from landfall.operators.staging import as_table
+from landfall.operators.join import join_by_key
+from landfall.operators.staging import as_table, materialized
 from landfall.records import TARGET_COLUMNS
 from landfall.sinks.tables import TargetTable, split_storable, write_batch
 
@@ -21,10 +22,10 @@ def load_exports(target: TargetTable, customer_lines: DataFrame, order_lines: Da
     customers, orders = ingest.classify(customer_lines), ingest.classify(order_lines)
     write_batch(ingest.rejects(customers).unionByName(ingest.rejects(orders)), f"{target.root}/rejects", 0)
     last = F.max_by(F.struct("name", "city", "line_no"), "line_no").alias("c")
-    # Stored tables, so that Spark can split the orders of a hot customer.
-    latest = as_table(ingest.customers(customers).groupBy(F.col("id").alias("customer_id")).agg(last))
-    joined = as_table(ingest.orders(orders).join(latest, "customer_id").select(
-        "order_id", "customer_id", F.col("c.name").alias("customer_name"), F.col("c.city").alias("city"), "amount",
+    latest = as_table(ingest.customers(customers).groupBy(F.col("id").alias("key")).agg(last))
+    good = materialized(ingest.orders(orders).select("order_id", F.col("customer_id").alias("key"), "amount", "line_no"))
+    joined = as_table(join_by_key(good, latest).select(
+        "order_id", F.col("key").alias("customer_id"), F.col("c.name").alias("customer_name"), F.col("c.city").alias("city"), "amount",
         "line_no", F.col("c.line_no").alias("customer_line_no")))
     target.publish(joined, "initial-load", 0)
     return split_storable(joined)[0].select(*TARGET_COLUMNS, "line_no", "customer_line_no")

@@ -116,3 +116,12 @@ def test_one_sided_joins_carry_one_side(spark):
 def test_segments_are_reduced_to_their_last_row(spark):
     last = join._last_of_segments(join.arrivals(*arrived(spark)))
     assert sorted((r["key"], r["side"], r["line_no"], r["n"]) for r in last.collect()) == [(1, 0, 1, 1), (1, 1, 4, 5), (2, 0, 2, 1), (2, 1, 5, 1)]
+
+
+def test_rows_of_hot_keys_are_joined_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(join, "HOT_KEY_RECORDS", 3)
+    rows = spark.createDataFrame([(1, i) for i in range(5)] + [(2, 5), (3, 6)], "key int, n int")
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "key int, v string")
+    joined = join.join_by_key(rows, table)
+    assert "rightHint=(strategy=broadcast)" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["n"], r["v"]) for r in joined.collect()) == [*((i, "a") for i in range(5)), (5, "b")]
