@@ -125,3 +125,10 @@ def test_rows_of_hot_keys_are_joined_where_they_are(spark, monkeypatch):
     joined = join.join_by_key(rows, table)
     assert "rightHint=(strategy=broadcast)" in joined._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((r["n"], r["v"]) for r in joined.collect()) == [*((i, "a") for i in range(5)), (5, "b")]
+
+
+def test_lines_are_shuffled_before_the_last_of_an_order_is_taken(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2)
+    found = orders.latest_orders(arrived(spark)[1])
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert sorted((r["order_id"], r["line_no"], r["copies"]) for r in found.collect()) == [(i, i, 1) for i in range(6)]
